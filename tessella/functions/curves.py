@@ -88,11 +88,16 @@ def areas_from_points(points: DataFrame, group_cols: Sequence[str]) -> DataFrame
     return points.groupBy(*group_cols).agg(
         F.first("P").alias("positives"),
         F.first("N").alias("negatives"),
-        F.sum(F.when(both, _roc_piece(tp, fp, d_tp, d_fp, P, N))).alias("auroc"),
-        F.sum(F.when(both, _pr_piece(tp, fp, d_tp, d_fp, P))).alias("aupr"),
+        _unit(F.sum(F.when(both, _roc_piece(tp, fp, d_tp, d_fp, P, N)))).alias("auroc"),
+        _unit(F.sum(F.when(both, _pr_piece(tp, fp, d_tp, d_fp, P)))).alias("aupr"),
     )
 
 
+def _unit(area: Column) -> Column:
+    """Keep a summed area inside [0, 1] despite rounding in the last place."""
+    return F.when(area.isNotNull(), F.least(F.greatest(area, F.lit(0.0)), F.lit(1.0)))
+
+
 def curve_areas(
     df: DataFrame, group_cols: Sequence[str], score: Column, positive: Column
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tessella.functions import png
@@ -15,7 +16,16 @@ from tessella.functions.png import NotAnImage, block_means, decode_png, grey_lev
 # Ship the decoder with the UDFs by value, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(png)
 
-IMAGE_INFO_TYPE = "struct<valid:boolean,height:int,width:int,n_channels:int,mode:int>"
+IMAGE_INFO_TYPE = T.StructType(
+    [
+        T.StructField("valid", T.BooleanType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("n_channels", T.IntegerType()),
+        T.StructField("mode", T.IntegerType()),
+    ]
+)
+FEATURES_TYPE = T.ArrayType(T.ArrayType(T.DoubleType()))
 
 
 @pandas_udf(IMAGE_INFO_TYPE)
@@ -30,7 +40,7 @@ def image_info(content: Column) -> Column:
 
 
 def _block_features_udf(grids: tuple[int, ...]):
-    @pandas_udf("array<array<double>>")
+    @pandas_udf(FEATURES_TYPE)
     def features(content: pd.Series) -> pd.Series:
         out = []
         for b in content:

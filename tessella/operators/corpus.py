@@ -161,3 +161,82 @@ def excluded_files(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFram
     return shaped.where(F.col("reason").isNotNull()).select(
         "path", "corpus", "reason", "length"
     )
+
+
+# Reference SQL (DuckDB, over the listing registered as ``image_files``) for
+# the corpus operators above; tests compare the operators with it.
+
+CURRENT_VERSIONS_SQL_CTE = """
+cur AS (
+    SELECT path, modification_time, length, content, arrived_at FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY path ORDER BY modification_time DESC, arrived_at DESC, content DESC
+        ) AS rn
+        FROM image_files
+    ) WHERE rn = 1
+),
+shaped AS (
+    SELECT *,
+        regexp_matches(path, '^file:/mnt/corpora/[^/]+/') AS inside,
+        regexp_extract(path, '^file:/mnt/corpora/([^/]+)/', 1) AS root_name,
+        string_split(substr(path, length('file:/mnt/corpora/' || regexp_extract(path, '^file:/mnt/corpora/([^/]+)/', 1)) + 2), '/') AS parts
+    FROM cur
+)"""
+
+CORPUS_FILES_SQL = f"""
+WITH {CURRENT_VERSIONS_SQL_CTE}
+SELECT path, 'file:/mnt/corpora/' || root_name AS corpus, parts[1] AS class_name,
+       parts[2] AS file_name, modification_time, length
+FROM shaped
+WHERE inside AND len(parts) = 2
+  AND NOT (starts_with(parts[2], '_') OR starts_with(parts[2], '.'))
+  AND length > 0
+"""
+
+EXCLUDED_FILES_SQL = f"""
+WITH {CURRENT_VERSIONS_SQL_CTE},
+r AS (
+    SELECT path, CASE WHEN inside THEN 'file:/mnt/corpora/' || root_name END AS corpus,
+        CASE
+            WHEN NOT inside THEN 'outside_corpus'
+            WHEN len(parts) = 1 THEN 'root_file'
+            WHEN len(parts) > 2 THEN 'nested'
+            WHEN starts_with(parts[2], '_') OR starts_with(parts[2], '.') THEN 'hidden'
+            WHEN length = 0 THEN 'empty'
+        END AS reason,
+        length
+    FROM shaped
+)
+SELECT path, corpus, reason, length FROM r WHERE reason IS NOT NULL
+"""
+
+CLASS_LABELS_SQL = f"""
+WITH files AS ({CORPUS_FILES_SQL}),
+classes AS (SELECT DISTINCT corpus, class_name FROM files)
+SELECT corpus, class_name,
+    CAST(row_number() OVER (PARTITION BY corpus ORDER BY class_name) - 1 AS INTEGER) AS label,
+    CAST(count(*) OVER (PARTITION BY corpus) AS INTEGER) AS n_classes
+FROM classes
+"""
+
+LISTING_VERSIONS_SQL = """
+WITH v AS (
+    SELECT path, count(*) AS versions
+    FROM (SELECT DISTINCT path, modification_time, content FROM image_files) GROUP BY path
+),
+d AS (
+    SELECT path, count(*) AS distinct_rows
+    FROM (SELECT DISTINCT path, modification_time, length, content, arrived_at FROM image_files)
+    GROUP BY path
+),
+b AS (
+    SELECT path, count(*) AS row_count, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen,
+        max(modification_time) AS latest_modification,
+        count_if(epoch_us(arrived_at) - epoch_us(modification_time) > 259200000000) AS late_rows
+    FROM image_files GROUP BY path
+)
+SELECT b.path, CAST(row_count AS BIGINT) AS row_count, CAST(versions AS BIGINT) AS versions,
+    CAST(row_count - distinct_rows AS BIGINT) AS repeats, first_seen, last_seen,
+    latest_modification, CAST(late_rows AS BIGINT) AS late_rows
+FROM b JOIN v USING (path) JOIN d USING (path)
+"""

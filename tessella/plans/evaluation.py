@@ -242,3 +242,91 @@ def run_leaderboard(scores: DataFrame, search_runs: DataFrame) -> DataFrame:
     )
     ranked = rank_within(keyed, ["_all"], ["_null_last", "_desc_auroc", "run_id"])
     return ranked.select("run_id", "corpus", "classifier_names", "auroc", "accuracy", "rank")
+
+
+# Reference SQL (DuckDB, over ``run_scores`` and ``search_runs``) for the
+# metrics above; tests compare the operators with it.
+
+CONFUSION_COUNTS_SQL = """
+SELECT run_id, CAST(count(*) AS BIGINT) AS row_count, CAST(count(prediction) AS BIGINT) AS scored,
+    CAST(count_if(prediction = 1 AND label = 1) AS BIGINT) AS tp,
+    CAST(count_if(prediction = 0 AND label = 0) AS BIGINT) AS tn,
+    CAST(count_if(prediction = 1 AND label <> 1) AS BIGINT) AS fp,
+    CAST(count_if(prediction = 0 AND label <> 0) AS BIGINT) AS fn
+FROM run_scores GROUP BY run_id
+"""
+
+CLASSIFICATION_RATIOS_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}),
+p AS (
+    SELECT run_id, tp, tn, fp, fn,
+        CASE WHEN tp + tn + fp + fn = 0 THEN 0.0 ELSE (tp + tn) / CAST(tp + tn + fp + fn AS DOUBLE) END AS accuracy,
+        CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / CAST(tp + fp AS DOUBLE) END AS precision,
+        CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / CAST(tp + fn AS DOUBLE) END AS recall
+    FROM c
+)
+SELECT run_id, accuracy, precision, recall,
+    CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM p
+"""
+
+
+def _curve_sql(rows: str, keys: str) -> str:
+    """DuckDB curve table over ``rows`` (keys..., s, pos): cumulative counts per distinct score."""
+    return f"""
+g AS (
+    SELECT {keys}, s, CAST(count_if(pos) AS DOUBLE) AS dtp, CAST(count_if(NOT pos) AS DOUBLE) AS dfp
+    FROM ({rows}) WHERE s IS NOT NULL GROUP BY {keys}, s
+),
+c AS (
+    SELECT {keys}, s, dtp, dfp,
+        sum(dtp) OVER (PARTITION BY {keys} ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+        sum(dfp) OVER (PARTITION BY {keys} ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+        sum(dtp) OVER (PARTITION BY {keys}) AS P,
+        sum(dfp) OVER (PARTITION BY {keys}) AS N
+    FROM g
+),
+a AS (
+    SELECT {keys}, max(P) AS P, max(N) AS N,
+        sum(CASE WHEN P > 0 AND N > 0 THEN (dfp / N) * ((2 * tp - dtp) / P) / 2.0 END) AS auroc,
+        sum(CASE WHEN P > 0 AND N > 0 THEN (dtp / P) * (tp / (tp + fp)
+            + CASE WHEN tp - dtp + fp - dfp = 0 THEN tp / (tp + fp)
+                   ELSE (tp - dtp) / (tp - dtp + fp - dfp) END) / 2.0 END) AS aupr
+    FROM c GROUP BY {keys}
+)"""
+
+
+AREA_UNDER_ROC_SQL = f"""
+WITH {_curve_sql("SELECT run_id, probability[2] AS s, label = 1 AS pos FROM run_scores WHERE label IN (0, 1) AND probability IS NOT NULL", "run_id")}
+SELECT runs.run_id, CAST(coalesce(P, 0) AS BIGINT) AS positives,
+    CAST(coalesce(N, 0) AS BIGINT) AS negatives, CASE WHEN auroc IS NOT NULL THEN least(greatest(auroc, 0.0), 1.0) END AS auroc
+FROM (SELECT DISTINCT run_id FROM run_scores) runs LEFT JOIN a USING (run_id)
+"""
+
+AREA_UNDER_PR_SQL = f"""
+WITH {_curve_sql("SELECT run_id, positive_class, probability[positive_class + 1] AS s, label = positive_class AS pos FROM run_scores, (SELECT unnest([0, 1]) AS positive_class) WHERE label IN (0, 1) AND probability IS NOT NULL", "run_id, positive_class")}
+SELECT runs.run_id, CAST(runs.positive_class AS INTEGER) AS positive_class,
+    CASE WHEN aupr IS NOT NULL THEN least(greatest(aupr, 0.0), 1.0) END AS aupr
+FROM (SELECT DISTINCT run_id, positive_class FROM run_scores, (SELECT unnest([0, 1]) AS positive_class)) runs
+LEFT JOIN a USING (run_id, positive_class)
+"""
+
+MARGIN_AREAS_SQL = f"""
+WITH {_curve_sql("SELECT run_id, raw_prediction[2] AS s, label = 1 AS pos FROM run_scores WHERE label IN (0, 1) AND probability IS NULL", "run_id")}
+SELECT run_id, CAST(P AS BIGINT) AS positives, CAST(N AS BIGINT) AS negatives,
+    CASE WHEN auroc IS NOT NULL THEN least(greatest(auroc, 0.0), 1.0) END AS auroc, CASE WHEN aupr IS NOT NULL THEN least(greatest(aupr, 0.0), 1.0) END AS aupr_class1
+FROM a
+"""
+
+CURVE_POINTS_SQL = f"""
+WITH {_curve_sql("SELECT run_id, probability[2] AS s, label = 1 AS pos FROM run_scores WHERE label IN (0, 1) AND probability IS NOT NULL", "run_id")}
+SELECT run_id, s AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+    CASE WHEN P > 0 THEN tp / P END AS tpr, CASE WHEN N > 0 THEN fp / N END AS fpr,
+    tp / (tp + fp) AS precision
+FROM c
+"""
+
+CONFUSION_MATRIX_SQL = """
+SELECT run_id, label, prediction, CAST(count(*) AS BIGINT) AS row_count
+FROM run_scores WHERE prediction IS NOT NULL GROUP BY run_id, label, prediction
+"""
