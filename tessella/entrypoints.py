@@ -14,9 +14,10 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessella.operators import corpus, featurize, selection
-from tessella.plans import evaluation, fitting, jobs, models, requests, search, tuning
+from tessella.plans import evaluation, fitting, jobs, models, requests, search, snapshots, tuning
 from tessella.session import work_path
 from tessella.sources.listing import CORPORA_PREFIX
 from tessella.sources.tables import read_table
@@ -326,3 +327,30 @@ def stage_holdout_images(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "predict_runs"), read_table(spark, base, "saved_models"),
         _listing(spark, base), posixpath.join(state, "selection"),
     )
+
+
+# Incremental tables
+
+
+def upsert_corpus_snapshot(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    """The corpus snapshot after merging the daily batches through ``day``
+    (default: the last arrival day), in a fresh snapshot table."""
+    listing = _listing(spark, base)
+    if day is None:
+        day = str(listing.agg(F.max(snapshots.utc_day(F.col("arrived_at")))).collect()[0][0])
+    state = _state_dir(spark, "snapshot", base, fresh=True)
+    return snapshots.upsert_corpus_snapshot(listing, state, day)
+
+
+def build_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    state = _state_dir(spark, "features", base, fresh=True)
+    return snapshots.build_feature_table(_listing(spark, base), state)
+
+
+def refresh_feature_table(spark: SparkSession, base: str, day: str = "2026-03-31") -> DataFrame:
+    """The feature table built from the rows that arrived through ``day``,
+    then refreshed with every row."""
+    listing = _listing(spark, base)
+    state = _state_dir(spark, "features", base, fresh=True)
+    snapshots.refresh_feature_table(listing.where(snapshots.before_end_of(day)), state, f"through-{day}")
+    return snapshots.refresh_feature_table(listing, state, "all")

@@ -331,11 +331,14 @@ def predict_job(
     requests = accepted_requests(predict_runs, saved_models, listing, prefix).select(
         "request_id", "model_path", "images_num_run_best"
     ).collect()
-    for req in requests:
-        model_name = req.model_path.rstrip("/").split("/")[-1]
-        target = posixpath.join(export_dir, f"run_{model_name}_with{req.images_num_run_best}images.csv")
-        rows = named.where(F.col("request_id") == req.request_id).orderBy("path").select("label", "prediction")
-        files.export_single_csv(rows, target)
+    targets = {
+        req.request_id: posixpath.join(
+            export_dir,
+            f"run_{req.model_path.rstrip('/').split('/')[-1]}_with{req.images_num_run_best}images.csv",
+        )
+        for req in requests
+    }
+    files.export_csv_per_key(named, "request_id", targets, ["label", "prediction"])
     return named
 
 

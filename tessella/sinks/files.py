@@ -46,14 +46,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def rename_over(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` in one step, replacing ``dst`` if it exists."""
     jvm = _jvm(spark)
+    parent = _path(spark, dst).getParent()
+    _fs(spark, dst).mkdirs(parent)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         _path(spark, dst).toUri(), _hadoop_conf(spark)
     )
-    options = jvm.org.apache.hadoop.fs.Options.Rename
-    overwrite = getattr(options, "OVERWRITE")
-    arr = jvm.java.lang.reflect.Array.newInstance(options, 1)
-    arr[0] = overwrite
-    context.rename(_path(spark, src), _path(spark, dst), arr)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(_path(spark, src), _path(spark, dst), options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -138,3 +139,46 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def export_csv_per_key(df: DataFrame, key: str, targets: dict, columns: list[str]) -> None:
+    """Write one CSV file (one header line) per value of ``key`` to ``targets[value]``.
+
+    One job writes every file: rows are hash-partitioned by ``key`` so each
+    value's rows sit in one task, which writes them under its own partition
+    folder; each single part file is then renamed over any earlier export.
+    Keys without rows get a header-only file.
+    """
+    spark = df.sparkSession
+    if not targets:
+        return
+    parent = posixpath.dirname(next(iter(targets.values())).rstrip("/"))
+    staging = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
+    (
+        df.select(key, *columns)
+        .repartition(F.col(key))
+        .sortWithinPartitions(key, *columns)
+        .write.option("header", True)
+        .partitionBy(key)
+        .csv(staging)
+    )
+    header_dir = None
+    for value, target in targets.items():
+        folder = posixpath.join(staging, f"{key}={value}")
+        parts = [n for n in list_names(spark, folder) if n.startswith("part-")]
+        if len(parts) == 1:
+            rename_over(spark, posixpath.join(folder, parts[0]), target)
+            continue
+        if header_dir is None:
+            header_dir = staging + "-header"
+            spark.createDataFrame([(",".join(columns),)], "value string").coalesce(1).write.text(header_dir)
+        name = [n for n in list_names(spark, header_dir) if n.startswith("part-")][0]
+        copy = posixpath.join(header_dir, f"copy-{uuid.uuid4().hex}")
+        _jvm(spark).org.apache.hadoop.fs.FileUtil.copy(
+            _fs(spark, header_dir), _path(spark, posixpath.join(header_dir, name)),
+            _fs(spark, copy), _path(spark, copy), False, _hadoop_conf(spark),
+        )
+        rename_over(spark, copy, target)
+    if header_dir is not None:
+        remove_own(spark, header_dir)
+    remove_own(spark, staging)
