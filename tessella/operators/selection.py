@@ -14,21 +14,32 @@ from pyspark.sql import functions as F
 
 from tessella.functions.hashing import file_key, fold_of, is_train
 from tessella.functions.ordered import rank_within
-from tessella.operators.corpus import decoded_files, index_labels
-from tessella.sources.listing import CORPORA_PREFIX
+from tessella.functions.images import image_info
+from tessella.operators.corpus import index_labels
+from tessella.sources.listing import CORPORA_PREFIX, corpus_files
 
 SPLIT_SEED = "1234"
 
 
 def ranked_files(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
-    """Every corpus file with its 1-based ``rank`` by file name within its class
-    and its ``valid`` flag; invalid files take ranks too."""
-    files = decoded_files(listing, prefix).select(
-        "path", "corpus", "class_name", "file_name", "valid"
-    )
+    """Every corpus file with its 1-based ``rank`` by file name within its
+    class.  Only names are ranked: invalid files take ranks too, and no bytes
+    are decoded here."""
+    files = corpus_files(listing, prefix).select("path", "corpus", "class_name", "file_name")
     return rank_within(files, ["corpus", "class_name"], ["file_name"])
 
 
+def with_validity(selected: DataFrame, listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
+    """Add ``valid`` to selected corpus files, decoding each selected path once.
+
+    Selection happens on names first, so only the files a cap or hold-out
+    keeps are decoded, however large the corpus."""
+    paths = selected.select("path").distinct()
+    content = corpus_files(listing, prefix).select("path", "content").join(paths, "path", "left_semi")
+    flags = content.select("path", image_info(F.col("content")).getField("valid").alias("valid"))
+    return selected.join(flags, "path")
+
+
 def _rank_columns(df: DataFrame) -> DataFrame:
     return df.select("path", "corpus", "class_name", "file_name", "rank")
 
@@ -51,8 +62,8 @@ def cap_per_class(
     ranked = ranked_files(listing, prefix).where(F.col("corpus") == corpus)
     if n < 0:
         return _rank_columns(ranked.where(F.lit(False)))
-    kept = ranked.where(pool_filter(F.col("rank"), F.lit(n)) & F.col("valid"))
-    return _rank_columns(kept)
+    chosen = ranked.where(pool_filter(F.col("rank"), F.lit(n)))
+    return _rank_columns(with_validity(chosen, listing, prefix).where(F.col("valid")))
 
 
 def holdout_per_class(
@@ -63,8 +74,8 @@ def holdout_per_class(
     ranked = ranked_files(listing, prefix).where(F.col("corpus") == corpus)
     if n < 0 or offset < 0:
         return _rank_columns(ranked.where(F.lit(False)))
-    kept = ranked.where(holdout_filter(F.col("rank"), F.lit(offset), F.lit(n)) & F.col("valid"))
-    return _rank_columns(kept)
+    chosen = ranked.where(holdout_filter(F.col("rank"), F.lit(offset), F.lit(n)))
+    return _rank_columns(with_validity(chosen, listing, prefix).where(F.col("valid")))
 
 
 def split_column(train: Column | float, test: Column | float, seed: str = SPLIT_SEED) -> Column:

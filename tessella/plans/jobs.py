@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.operators.selection import ranked_files, pool_filter
+from tessella.operators.selection import ranked_files
 from tessella.operators.corpus import valid_images
 from tessella.plans import evaluation
 from tessella.plans.fitting import FAMILY_CLASSES
@@ -33,6 +33,7 @@ from tessella.plans.search import (
     AXES,
     accepted_runs,
     axis_grid,
+    training_pool,
     validate_search_runs,
 )
 from tessella.plans.tuning import (
@@ -45,7 +46,7 @@ from tessella.plans.tuning import (
     run_features,
     winners,
 )
-from tessella.session import cut_lineage, sized_broadcast
+from tessella.session import cut_lineage
 from tessella.sinks import files
 from tessella.sources.listing import CORPORA_PREFIX
 
@@ -352,13 +353,10 @@ def stage_training_images(
     and class, replacing that run's earlier selection; returns the written rows."""
     spark = listing.sparkSession
     runs = accepted_runs(search_runs, listing, prefix).select("run_id", "corpus", "images_num")
-    files_ = ranked_files(listing, prefix).where(F.col("valid"))
-    content = valid_images(listing, prefix).select("path", "length", "content")
-    chosen = (
-        files_.join(sized_broadcast(runs), "corpus")
-        .where(pool_filter(F.col("rank"), F.col("images_num")))
-        .join(content, "path")
-        .select("run_id", "path", "class_name", "file_name", "length", "content")
+    pool = training_pool(search_runs, listing, prefix).select("run_id", "path")
+    content = valid_images(listing, prefix).select("path", "class_name", "file_name", "length", "content")
+    chosen = pool.join(content.join(pool.select("path").distinct(), "path", "left_semi"), "path").select(
+        "run_id", "path", "class_name", "file_name", "length", "content"
     )
     files.write_partitioned_selection(chosen, target, ["run_id", "class_name"])
     ids = [r.run_id for r in runs.collect()]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessella.functions.hashing import file_key, fold_of, is_train
 from tessella.operators.corpus import index_labels
-from tessella.operators.selection import pool_filter, ranked_files
+from tessella.operators.selection import pool_filter, ranked_files, with_validity
 from tessella.plans.evaluation import name_list
 from tessella.session import sized_broadcast
 from tessella.sources.listing import CORPORA_PREFIX
@@ -224,12 +224,13 @@ def training_pool(search_runs: DataFrame, listing: DataFrame, prefix: str = CORP
     runs = accepted_runs(search_runs, listing, prefix).select(
         "run_id", "corpus", "images_num", "train_ratio", "test_ratio", "fold_num"
     )
-    files = ranked_files(listing, prefix).where(F.col("valid"))
+    files = ranked_files(listing, prefix)
     labels = index_labels(listing, prefix).select("corpus", "class_name", "label")
     pooled = files.join(sized_broadcast(runs), "corpus").where(
         pool_filter(F.col("rank"), F.col("images_num"))
     )
-    labelled = pooled.join(labels, ["corpus", "class_name"])
+    valid = with_validity(pooled, listing, prefix).where(F.col("valid"))
+    labelled = valid.join(labels, ["corpus", "class_name"])
     train = is_train(file_key(), F.col("train_ratio"), F.col("test_ratio"))
     return labelled.select(
         "run_id",
