@@ -11,15 +11,27 @@ from tessella.operators.corpus import (
     LISTING_VERSIONS_SQL,
 )
 from tessella.plans.evaluation import (
+    APPROX_AREA_UNDER_PR_SQL,
+    APPROX_AREA_UNDER_ROC_SQL,
     AREA_UNDER_PR_SQL,
     AREA_UNDER_ROC_SQL,
     CLASSIFICATION_RATIOS_SQL,
     CONFUSION_COUNTS_SQL,
     CONFUSION_MATRIX_SQL,
     CURVE_POINTS_SQL,
+    EVALUATION_SQL,
+    LEADERBOARD_SQL,
     MARGIN_AREAS_SQL,
 )
 from tessella.plans.models import CURRENT_SAVES_SQL, MODEL_DESCRIPTION_SQL
+from tessella.plans.requests import REQUEST_VALIDATION_SQL
+from tessella.plans.search import (
+    AXIS_VALUES_SQL,
+    CANDIDATE_COUNTS_SQL,
+    PARAM_GRID_SQL,
+    RUN_VALIDATION_SQL,
+)
+from tessella.plans.snapshots import SNAPSHOT_AFTER_LAST_DAY_SQL
 
 ORACLE_SQL = {
     "list_corpus": CORPUS_FILES_SQL,
@@ -35,4 +47,14 @@ ORACLE_SQL = {
     "margin_areas": MARGIN_AREAS_SQL,
     "curve_points": CURVE_POINTS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "approx_area_under_roc": APPROX_AREA_UNDER_ROC_SQL,
+    "approx_area_under_pr": APPROX_AREA_UNDER_PR_SQL,
+    "run_leaderboard": LEADERBOARD_SQL,
+    "evaluate_job": EVALUATION_SQL,
+    "validate_search_runs": RUN_VALIDATION_SQL,
+    "validate_predict_runs": REQUEST_VALIDATION_SQL,
+    "param_grid": PARAM_GRID_SQL,
+    "axis_values": AXIS_VALUES_SQL,
+    "candidate_counts": CANDIDATE_COUNTS_SQL,
+    "upsert_corpus_snapshot": SNAPSHOT_AFTER_LAST_DAY_SQL,
 }

@@ -330,3 +330,94 @@ CONFUSION_MATRIX_SQL = """
 SELECT run_id, label, prediction, CAST(count(*) AS BIGINT) AS row_count
 FROM run_scores WHERE prediction IS NOT NULL GROUP BY run_id, label, prediction
 """
+
+_PROB_CURVE_ROWS = (
+    "SELECT run_id, probability[2] AS s, label = 1 AS pos FROM run_scores "
+    "WHERE label IN (0, 1) AND probability IS NOT NULL"
+)
+
+
+def _downsampled_sql(rows: str, bins: int) -> str:
+    """Curve points merged into runs of ``n // bins`` consecutive thresholds."""
+    return f"""
+g AS (
+    SELECT run_id, s, CAST(count_if(pos) AS DOUBLE) AS dtp, CAST(count_if(NOT pos) AS DOUBLE) AS dfp
+    FROM ({rows}) WHERE s IS NOT NULL GROUP BY run_id, s
+),
+n AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY s DESC) AS position,
+        count(*) OVER (PARTITION BY run_id) AS distinct_scores
+    FROM g
+),
+b AS (
+    SELECT run_id,
+        CASE WHEN floor(distinct_scores / {bins}) >= 2 THEN floor((position - 1) / floor(distinct_scores / {bins}))
+             ELSE position END AS bin,
+        sum(dtp) AS dtp, sum(dfp) AS dfp
+    FROM n GROUP BY 1, 2
+),
+c AS (
+    SELECT run_id, bin, dtp, dfp,
+        sum(dtp) OVER (PARTITION BY run_id ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+        sum(dfp) OVER (PARTITION BY run_id ORDER BY bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+        sum(dtp) OVER (PARTITION BY run_id) AS P,
+        sum(dfp) OVER (PARTITION BY run_id) AS N
+    FROM b
+),
+a AS (
+    SELECT run_id, max(P) AS P, max(N) AS N,
+        sum(CASE WHEN P > 0 AND N > 0 THEN (dfp / N) * ((2 * tp - dtp) / P) / 2.0 END) AS auroc,
+        sum(CASE WHEN P > 0 AND N > 0 THEN (dtp / P) * (tp / (tp + fp)
+            + CASE WHEN tp - dtp + fp - dfp = 0 THEN tp / (tp + fp)
+                   ELSE (tp - dtp) / (tp - dtp + fp - dfp) END) / 2.0 END) AS aupr
+    FROM c GROUP BY run_id
+)"""
+
+
+APPROX_AREA_UNDER_ROC_SQL = f"""
+WITH {_downsampled_sql(_PROB_CURVE_ROWS, 1000)}
+SELECT runs.run_id, CAST(coalesce(P, 0) AS BIGINT) AS positives, CAST(coalesce(N, 0) AS BIGINT) AS negatives,
+    CASE WHEN auroc IS NOT NULL THEN least(greatest(auroc, 0.0), 1.0) END AS auroc_approx
+FROM (SELECT DISTINCT run_id FROM run_scores) runs LEFT JOIN a USING (run_id)
+"""
+
+APPROX_AREA_UNDER_PR_SQL = f"""
+WITH {_downsampled_sql("SELECT run_id, probability[1] AS s, label = 0 AS pos FROM run_scores WHERE label IN (0, 1) AND probability IS NOT NULL", 1000)}
+SELECT runs.run_id, CASE WHEN aupr IS NOT NULL THEN least(greatest(aupr, 0.0), 1.0) END AS aupr_approx
+FROM (SELECT DISTINCT run_id FROM run_scores) runs LEFT JOIN a USING (run_id)
+"""
+
+EVALUATION_SQL = f"""
+WITH ratios AS ({CLASSIFICATION_RATIOS_SQL}),
+pr AS ({AREA_UNDER_PR_SQL}),
+roc AS ({AREA_UNDER_ROC_SQL}),
+has AS (SELECT run_id, count(probability) AS n FROM run_scores GROUP BY run_id)
+SELECT ratios.run_id, accuracy, precision, recall, f1,
+    CASE WHEN has.n = 0 THEN 0.0 ELSE pr.aupr END AS aupr,
+    CASE WHEN has.n = 0 THEN 0.0 ELSE roc.auroc END AS auroc,
+    s.train_ratio, s.test_ratio,
+    CASE WHEN s.featurizer_names IS NOT NULL THEN list_filter(string_split_regex(trim(s.featurizer_names), '\\s+'), lambda x: x <> '') END AS featurizers,
+    CASE WHEN s.classifier_names IS NOT NULL THEN list_filter(string_split_regex(trim(s.classifier_names), '\\s+'), lambda x: x <> '') END AS classifiers
+FROM ratios JOIN has USING (run_id)
+LEFT JOIN pr ON pr.run_id = ratios.run_id AND pr.positive_class = 0
+LEFT JOIN roc ON roc.run_id = ratios.run_id
+LEFT JOIN search_runs s ON s.run_id = ratios.run_id
+"""
+
+LEADERBOARD_SQL = f"""
+WITH roc AS ({AREA_UNDER_ROC_SQL}),
+margin AS ({MARGIN_AREAS_SQL}),
+ratios AS ({CLASSIFICATION_RATIOS_SQL}),
+has AS (SELECT run_id, count(probability) AS n FROM run_scores GROUP BY run_id),
+j AS (
+    SELECT has.run_id, s.corpus, s.classifier_names,
+        CASE WHEN has.n > 0 THEN roc.auroc ELSE margin.auroc END AS auroc, ratios.accuracy
+    FROM has JOIN ratios USING (run_id)
+    LEFT JOIN roc ON roc.run_id = has.run_id
+    LEFT JOIN margin ON margin.run_id = has.run_id
+    LEFT JOIN search_runs s ON s.run_id = has.run_id
+)
+SELECT run_id, corpus, classifier_names, auroc, accuracy,
+    CAST(row_number() OVER (ORDER BY auroc DESC NULLS LAST, run_id) AS INTEGER) AS rank
+FROM j
+"""

@@ -268,3 +268,145 @@ def fold_sizes(search_runs: DataFrame, listing: DataFrame, prefix: str = CORPORA
         (F.coalesce("_train", F.lit(0)) - validation).cast("bigint").alias("training_rows"),
         F.coalesce("_pos", F.lit(0)).cast("bigint").alias("positives"),
     )
+
+
+# Reference SQL (DuckDB, over ``search_runs`` and ``image_files``) for run
+# validation and the grid; tests compare the operators with it.
+
+
+def _sql_names(col: str) -> str:
+    return rf"list_filter(string_split_regex(trim(coalesce({col}, '')), '\s+'), lambda x: x <> '')"
+
+
+def _sql_in(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _sql_axis_checks() -> tuple[str, str]:
+    missing, bad = [], []
+    for family, p, _ in AXES:
+        chosen = f"list_contains(ff, '{family}')"
+        missing.append(f"({chosen} AND ({p}_min IS NULL OR {p}_max IS NULL OR {p}_num IS NULL))")
+        bad.append(f"({chosen} AND {p}_num IS NOT NULL AND ({p}_num < 1 OR {p}_num <> floor({p}_num)))")
+    return " OR ".join(missing), " OR ".join(bad)
+
+
+def _validation_sql() -> str:
+    from tessella.operators.corpus import CORPUS_FILES_SQL
+
+    missing, bad = _sql_axis_checks()
+    return f"""
+WITH files AS ({CORPUS_FILES_SQL}),
+classes AS (SELECT corpus, count(DISTINCT class_name) AS n FROM files GROUP BY corpus),
+r AS (
+    SELECT s.*, c.n AS n_classes,
+        list_distinct({_sql_names('featurizer_names')}) AS bb,
+        list_distinct({_sql_names('classifier_names')}) AS ff
+    FROM search_runs s LEFT JOIN classes c ON s.corpus = c.corpus
+),
+checks AS (
+    SELECT run_id, list_filter([
+        CASE WHEN len(bb) = 0 THEN 'no_backbone' END,
+        CASE WHEN len(ff) = 0 THEN 'no_family' END,
+        CASE WHEN len(list_filter(bb, lambda x: x NOT IN ({_sql_in(KNOWN_BACKBONES)}))) > 0 THEN 'unknown_backbone' END,
+        CASE WHEN len(list_filter(bb, lambda x: x IN ({_sql_in(PRETRAINED_BACKBONES)}))) > 0 THEN 'no_weights' END,
+        CASE WHEN len(list_filter(ff, lambda x: x NOT IN ({_sql_in(FAMILIES)}))) > 0 THEN 'unknown_family' END,
+        CASE WHEN {missing} THEN 'missing_axis' END,
+        CASE WHEN {bad} THEN 'bad_num' END,
+        CASE WHEN images_num IS NULL OR images_num < 0 THEN 'negative_cap' END,
+        CASE WHEN NOT (coalesce(train_ratio > 0, false) AND coalesce(test_ratio > 0, false)) THEN 'bad_weights' END,
+        CASE WHEN NOT coalesce(fold_num >= 2, false) THEN 'bad_folds' END,
+        CASE WHEN NOT coalesce(n_classes = 2, false) THEN 'not_two_classes' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM r
+)
+SELECT run_id, len(reasons) = 0 AS accepted, list_sort(reasons) AS reasons FROM checks
+"""
+
+
+RUN_VALIDATION_SQL = _validation_sql()
+
+
+def _axis_values_sql(p: str, integer: bool) -> str:
+    raw = (
+        f"CASE WHEN {p}_num = 1 THEN [{p}_min] ELSE list_transform(range(CAST({p}_num AS INTEGER)), "
+        f"lambda i: CASE WHEN i = {p}_num - 1 THEN {p}_max ELSE {p}_min + i * (({p}_max - {p}_min) / ({p}_num - 1)) END) END"
+    )
+    if not integer:
+        return raw
+    rounded = f"list_distinct(list_transform({raw}, lambda v: CAST(floor(v + 0.5) AS DOUBLE)))"
+    return f"CASE WHEN {p}_min <= {p}_max THEN list_sort({rounded}, 'ASC') ELSE list_sort({rounded}, 'DESC') END"
+
+
+AXIS_VALUES_SQL = f"""
+WITH v AS ({RUN_VALIDATION_SQL}),
+acc AS (
+    SELECT s.*, list_distinct({_sql_names('classifier_names')}) AS ff
+    FROM search_runs s JOIN v USING (run_id) WHERE v.accepted
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT run_id, '{p}' AS axis, {p}_min AS min, {p}_max AS max, {p}_num AS num, "
+    f"{_axis_values_sql(p, integer)} AS grid_values FROM acc WHERE list_contains(ff, '{family}')"
+    for family, p, integer in AXES
+)
+
+
+def _first_positions(col: str, name: str) -> str:
+    return f"""SELECT run_id, {name}, min(i) AS pos FROM (
+        SELECT run_id, unnest(l) AS {name}, generate_subscripts(l, 1) AS i
+        FROM (SELECT run_id, {_sql_names(col)} AS l FROM acc)
+    ) GROUP BY run_id, {name}"""
+
+
+def _grid_sql() -> str:
+    branches = []
+    for family, axes in FAMILY_AXES.items():
+        cols = {"max_iter": "NULL", "reg_param": "NULL", "elastic_net_param": "NULL", "num_trees": "NULL"}
+        joins, order = [], []
+        for k, (p, param, integer) in enumerate(axes):
+            joins.append(
+                f"CROSS JOIN LATERAL (SELECT unnest(g) AS a{k}, generate_subscripts(g, 1) AS p{k} "
+                f"FROM (SELECT {_axis_values_sql(p, integer)} AS g)) ax{k}"
+            )
+            cols[param] = f"a{k}"
+            order.append(f"p{k}")
+        pos = ", ".join(order + ["0"] * (3 - len(order)))
+        branches.append(
+            f"SELECT acc.run_id, fam.pos AS fi, bb.pos AS bi, '{family}' AS family, bb.backbone, "
+            f"CAST({cols['max_iter']} AS INTEGER) AS max_iter, CAST({cols['reg_param']} AS DOUBLE) AS reg_param, "
+            f"CAST({cols['elastic_net_param']} AS DOUBLE) AS elastic_net_param, "
+            f"CAST({cols['num_trees']} AS INTEGER) AS num_trees, {pos.split(', ')[0]} AS o0, "
+            f"{pos.split(', ')[1]} AS o1, {pos.split(', ')[2]} AS o2 "
+            f"FROM acc JOIN fam ON fam.run_id = acc.run_id AND fam.family = '{family}' "
+            f"JOIN bb ON bb.run_id = acc.run_id {' '.join(joins)}"
+        )
+    return f"""
+WITH v AS ({RUN_VALIDATION_SQL}),
+acc AS (SELECT s.* FROM search_runs s JOIN v USING (run_id) WHERE v.accepted),
+fam AS ({_first_positions('classifier_names', 'family')}),
+bb AS ({_first_positions('featurizer_names', 'backbone')}),
+c AS ({' UNION ALL '.join(branches)})
+SELECT run_id,
+    CAST(row_number() OVER (PARTITION BY run_id ORDER BY fi, bi, o0, o1, o2) - 1 AS INTEGER) AS candidate_id,
+    backbone, family, max_iter, reg_param, elastic_net_param, num_trees
+FROM c
+"""
+
+
+PARAM_GRID_SQL = _grid_sql()
+
+CANDIDATE_COUNTS_SQL = f"""
+WITH g AS ({PARAM_GRID_SQL}),
+v AS ({RUN_VALIDATION_SQL}),
+acc AS (
+    SELECT s.run_id, s.fold_num,
+        len(list_distinct({_sql_names('featurizer_names')})) AS backbones,
+        len(list_distinct({_sql_names('classifier_names')})) AS families
+    FROM search_runs s JOIN v USING (run_id) WHERE v.accepted
+),
+n AS (SELECT run_id, count(*) AS candidates FROM g GROUP BY run_id)
+SELECT acc.run_id, CAST(backbones AS INTEGER) AS backbones, CAST(families AS INTEGER) AS families,
+    CAST(coalesce(candidates, 0) AS BIGINT) AS candidates,
+    CAST(fold_num * coalesce(candidates, 0) + 1 AS BIGINT) AS fits
+FROM acc LEFT JOIN n USING (run_id)
+"""
