@@ -45,7 +45,10 @@ def read_images(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_invalid_images(spark: SparkSession, base: str) -> DataFrame:
-    return corpus.quarantine_invalid_images(_listing(spark, base))
+    """Write the quarantine table and return its rows; valid images go on."""
+    target = posixpath.join(_state_dir(spark, "quarantine", base, fresh=True), "quarantine")
+    jobs.quarantine_job(_listing(spark, base), target)
+    return spark.read.schema(jobs.QUARANTINE_SCHEMA).parquet(target)
 
 
 def class_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -309,9 +312,10 @@ def predict_job(spark: SparkSession, base: str) -> DataFrame:
 
 def evaluate_job(spark: SparkSession, base: str) -> DataFrame:
     state = _state_dir(spark, "evaluate", base, fresh=True)
-    return jobs.evaluate_job(
-        _scores(spark, base), read_table(spark, base, "search_runs"), posixpath.join(state, "run_log")
-    )
+    log = posixpath.join(state, "run_log")
+    rows = jobs.evaluate_job(_scores(spark, base), read_table(spark, base, "search_runs"), log)
+    jobs.export_log_csv(spark, log, jobs.EVALUATION_LOG_SCHEMA, posixpath.join(state, "run_log.csv"))
+    return rows
 
 
 def stage_training_images(spark: SparkSession, base: str) -> DataFrame:

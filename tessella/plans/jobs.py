@@ -279,15 +279,8 @@ def train_job_result(log: DataFrame) -> DataFrame:
 
 
 def run_log_csv(spark: SparkSession, state_dir: str, target: str) -> None:
-    """Export the run log as one CSV with a single header; nested fields as JSON."""
-    log = files.read_or_empty(spark, _state(state_dir, "run_log"), RUN_LOG_SCHEMA)
-    flat = log.select(
-        *[
-            F.to_json(F.col(c)).alias(c) if c in ("class_sizes", "featurizers", "classifiers", "axes") else F.col(c)
-            for c in log.columns
-        ]
-    )
-    files.export_single_csv(flat.orderBy("logged_at", "run_id"), target)
+    """Export the training run log as one CSV with a single header line."""
+    export_log_csv(spark, _state(state_dir, "run_log"), RUN_LOG_SCHEMA, target)
 
 
 EVALUATION_LOG_SCHEMA = (
@@ -308,6 +301,15 @@ def evaluate_job(run_scores: DataFrame, search_runs: DataFrame, log_path: str) -
     return materialized.drop("logged_at")
 
 
+def export_log_csv(spark: SparkSession, log_path: str, schema: str, target: str) -> None:
+    """Export a run log table as one CSV file with a single header line;
+    list and map fields are written as JSON text."""
+    log = files.read_or_empty(spark, log_path, schema)
+    nested = {f.name for f in log.schema.fields if f.dataType.typeName() in ("array", "map", "struct")}
+    flat = log.select(*[F.to_json(F.col(c)).alias(c) if c in nested else F.col(c) for c in log.columns])
+    files.export_single_csv(flat.orderBy("logged_at", "run_id"), target)
+
+
 def predict_job(
     predict_runs: DataFrame,
     saved_models: DataFrame,
@@ -389,3 +391,19 @@ def stage_holdout_images(
     return written.where(F.col("request_id").isin(ids)).select(
         "request_id", "path", "class_name", "file_name", "length", "content"
     )
+
+
+QUARANTINE_SCHEMA = (
+    "path string, corpus string, class_name string, file_name string, reason string, "
+    "length bigint, first_bytes binary"
+)
+
+
+def quarantine_job(listing: DataFrame, quarantine_path: str, prefix: str = CORPORA_PREFIX) -> DataFrame:
+    """Write the would-be corpus files that are not usable images, with their
+    reasons, to the quarantine table at ``quarantine_path`` and return the
+    valid images that later steps read."""
+    from tessella.operators.corpus import quarantine_invalid_images
+
+    quarantine_invalid_images(listing, prefix).write.mode("overwrite").parquet(quarantine_path)
+    return valid_images(listing, prefix)
