@@ -16,7 +16,6 @@ from tessella.functions.hashing import file_key, fold_of, is_train
 from tessella.operators.corpus import index_labels
 from tessella.operators.selection import pool_filter, ranked_files, with_validity
 from tessella.plans.evaluation import name_list
-from tessella.session import sized_broadcast
 from tessella.sources.listing import CORPORA_PREFIX
 
 # Backbones whose features need no downloaded weights: block means of grey levels.
@@ -73,7 +72,7 @@ def validate_search_runs(search_runs: DataFrame, listing: DataFrame, prefix: str
     classes = index_labels(listing, prefix).groupBy("corpus").agg(
         F.count(F.lit(1)).alias("_classes")
     )
-    runs = search_runs.join(sized_broadcast(classes), "corpus", "left")
+    runs = search_runs.join(classes, "corpus", "left")
     backbones = _names("featurizer_names")
     families = _names("classifier_names")
     known_b = F.array(*[F.lit(b) for b in KNOWN_BACKBONES])
@@ -226,7 +225,7 @@ def training_pool(search_runs: DataFrame, listing: DataFrame, prefix: str = CORP
     )
     files = ranked_files(listing, prefix)
     labels = index_labels(listing, prefix).select("corpus", "class_name", "label")
-    pooled = files.join(sized_broadcast(runs), "corpus").where(
+    pooled = files.join(runs, "corpus").where(
         pool_filter(F.col("rank"), F.col("images_num"))
     )
     valid = with_validity(pooled, listing, prefix).where(F.col("valid"))

@@ -49,7 +49,10 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     """Hint a broadcast of ``df`` only after checking its row count.
 
     Above ``max_rows`` the frame is returned as it is and the planner picks
-    a shuffle join, so the hint never ships an unbounded side.
+    a shuffle join, so the hint never ships an unbounded side.  Use it for
+    sides that are cheap to count (small input tables, per-task totals);
+    sides derived from large inputs are left to adaptive execution, which
+    broadcasts a join side at runtime once its measured size is small.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
