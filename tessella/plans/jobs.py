@@ -407,3 +407,47 @@ def quarantine_job(listing: DataFrame, quarantine_path: str, prefix: str = CORPO
 
     quarantine_invalid_images(listing, prefix).write.mode("overwrite").parquet(quarantine_path)
     return valid_images(listing, prefix)
+
+
+MODEL_CLASSES = {
+    "LogisticRegression": "LogisticRegressionModel",
+    "RandomForest": "RandomForestClassificationModel",
+    "DecisionTree": "DecisionTreeClassificationModel",
+    "LinearSVC": "LinearSVCModel",
+}
+
+
+def load_classifier(spark: SparkSession, model_root: str):
+    """The current saved version below ``model_root``: its manifest (backbone,
+    family, class names, run) and the MLlib model, restored by family."""
+    from pyspark.ml import classification
+
+    folder = files.current_model_version(spark, model_root)
+    if folder is None:
+        raise FileNotFoundError(f"no complete model version below {model_root}")
+    manifest = spark.read.json(posixpath.join(folder, "manifest")).collect()[0].asDict()
+    model_class = getattr(classification, MODEL_CLASSES[manifest["family"]])
+    return manifest, model_class.load(posixpath.join(folder, "model"))
+
+
+def predict_with_classifier(
+    spark: SparkSession, model_root: str, images: DataFrame
+) -> DataFrame:
+    """Score images (``path, content`` and any other columns) with a model saved
+    by the training job: features of its backbone, then the classifier.
+    Adds ``probability`` (null for the SVM), ``prediction`` and ``predicted_name``."""
+    from tessella.operators.featurize import featurize_frame
+
+    manifest, model = load_classifier(spark, model_root)
+    feats = featurize_frame(images, [manifest["backbone"]])
+    scored = model.transform(feats.withColumn("features", array_to_vector("features")))
+    names = F.array(*[F.lit(n) for n in manifest["class_names"]])
+    probability = (
+        vector_to_array("probability") if "probability" in scored.columns else F.lit(None).cast("array<double>")
+    )
+    return scored.select(
+        *[c for c in feats.columns if c != "features"],
+        probability.alias("probability"),
+        "prediction",
+        F.try_element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_name"),
+    )
