@@ -13,7 +13,7 @@ from tessella.plans import evaluation
 
 SCHEMA = "run_id bigint, path string, label int, prediction double, probability array<double>, raw_prediction array<double>"
 
-# The ten-row score table of the evaluation fixture.
+# A ten-row score table whose counts and areas were worked out by hand.
 F3_SCORES = [0.9, 0.8, 0.7, 0.6, 0.6, 0.4, 0.3, 0.2, 0.1, 0.05]
 F3_LABELS = [1, 1, 0, 1, 0, 1, 0, 0, 0, 0]
 
@@ -45,7 +45,7 @@ def brute_aupr(scores, labels):
     return sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(curve, curve[1:]))
 
 
-def test_fixture_scores(spark):
+def test_hand_checked_scores(spark):
     rows = [(1, f"p{i}", l, 1.0 if s > 0.5 else 0.0, [1 - s, s], [1 - s, s])
             for i, (s, l) in enumerate(zip(F3_SCORES, F3_LABELS))]
     df = _scores(spark, rows)
