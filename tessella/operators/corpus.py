@@ -15,6 +15,8 @@ from tessella.functions.images import image_info
 from tessella.functions.png import PNG_SIGNATURE
 from tessella.sources.listing import (
     CORPORA_PREFIX,
+    LISTING_COLUMNS,
+    content_digest,
     corpus_files,
     current_versions,
     with_shape,
@@ -104,12 +106,16 @@ def listing_versions(listing: DataFrame) -> DataFrame:
         F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("modification_time"))
         > LATE_AFTER_SECONDS * 1_000_000
     )
-    distinct_rows = listing.groupBy(*listing.columns).agg(
+    keys = [
+        F.col(c) if c != "content" else content_digest(F.col("content")).alias("_digest")
+        for c in LISTING_COLUMNS
+    ]
+    distinct_rows = listing.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.first(late).alias("_late")
     )
     return distinct_rows.groupBy("path").agg(
         F.sum("_n").alias("row_count"),
-        F.count_distinct("modification_time", "content").alias("versions"),
+        F.count_distinct("modification_time", "_digest").alias("versions"),
         (F.sum("_n") - F.count(F.lit(1))).alias("repeats"),
         F.min("arrived_at").alias("first_seen"),
         F.max("arrived_at").alias("last_seen"),

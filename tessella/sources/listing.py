@@ -18,6 +18,12 @@ VERSION_ORDER = ("modification_time", "arrived_at", "content")
 LISTING_COLUMNS = ("path", "modification_time", "length", "content", "arrived_at")
 
 
+def content_digest(content: Column) -> Column:
+    """SHA-256 of the file bytes: versions are told apart by digest, so
+    counting distinct versions shuffles 32 bytes per version, not the file."""
+    return F.sha2(content, 256)
+
+
 def current_versions(listing: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per path: its version with the greatest modification_time,
     then arrived_at, then content in byte order.
@@ -29,7 +35,7 @@ def current_versions(listing: DataFrame, with_versions: bool = False) -> DataFra
     latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], F.col("length"))).alias("_v")
     aggs = [latest]
     if with_versions:
-        aggs.append(F.count_distinct("modification_time", "content").alias("versions"))
+        aggs.append(F.count_distinct("modification_time", content_digest(F.col("content"))).alias("versions"))
     out = listing.groupBy("path").agg(*aggs)
     cols = [
         F.col("path"),
