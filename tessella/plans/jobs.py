@@ -13,6 +13,7 @@ import posixpath
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -133,8 +134,9 @@ def train_job(
 
     Rejected runs are recorded with their reasons.  For each accepted run not
     yet in the run log: cross-validate its grid (fold scores cached durably),
-    refit the winner, save it under ``<models_path>/<Backbone>_<Family>``,
-    score its test rows and append its log row.  ``max_runs`` bounds how many
+    refit the winner and save it under ``<models_path>/<Backbone>_<Family>``.
+    The winners then score their test rows together and the finished runs'
+    log rows are appended in one write.  ``max_runs`` bounds how many
     pending runs this call finishes; a later call picks up the rest.
     Returns the logged rows of all accepted runs finished so far.
     """
@@ -187,16 +189,6 @@ def train_job(
         for c in cands:
             n_cands[c.run_id] = n_cands.get(c.run_id, 0) + 1
 
-        def finish(run):
-            win = best[run.run_id]
-            cand = by_id[(run.run_id, win.candidate_id)]
-            model = refit(data, cand)
-            model_path = f"{run.models_path}/{BACKBONE_MODEL_NAMES[cand.backbone]}_{FAMILY_CLASSES[cand.family]}"
-            return run, cand, model, model_path
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(finish, pending))
-
         labels = {}
         for row in (
             data.select("run_id", "path", "label").distinct()
@@ -206,33 +198,72 @@ def train_job(
         ):
             labels.setdefault(row.run_id, {})[row.label] = (row.class_name, row.n)
 
-        for run, cand, model, model_path in fitted:
-            names = [labels.get(run.run_id, {}).get(i, (None, 0))[0] for i in range(2)]
-            folder = files.save_versioned_model(
-                spark,
-                model,
-                files.physical_path(model_store, model_path),
-                {
-                    "model_path": model_path,
-                    "run_id": int(run.run_id),
-                    "backbone": cand.backbone,
-                    "family": FAMILY_CLASSES[cand.family],
-                    "class_names": names,
-                    "candidate_id": int(cand.candidate_id),
-                },
+        def finish(run):
+            """Refit the run's winner on all its training rows."""
+            win = best[run.run_id]
+            cand = by_id[(run.run_id, win.candidate_id)]
+            model_path = f"{run.models_path}/{BACKBONE_MODEL_NAMES[cand.backbone]}_{FAMILY_CLASSES[cand.family]}"
+            return run, cand, refit(data, cand), model_path
+
+        def save(group):
+            """Save the winners sharing one model folder, in run order, so the
+            newest version of a shared folder is the last run's."""
+            out = []
+            for run, cand, model, model_path in group:
+                names = [labels.get(run.run_id, {}).get(i, (None, 0))[0] for i in range(2)]
+                folder = files.save_versioned_model(
+                    spark,
+                    model,
+                    files.physical_path(model_store, model_path),
+                    {
+                        "model_path": model_path,
+                        "run_id": int(run.run_id),
+                        "backbone": cand.backbone,
+                        "family": FAMILY_CLASSES[cand.family],
+                        "class_names": names,
+                        "candidate_id": int(cand.candidate_id),
+                    },
+                )
+                out.append((run, cand, model, model_path, folder, time.time() - started))
+            return out
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(finish, pending))
+            by_folder: dict[str, list] = {}
+            for item in fitted:
+                by_folder.setdefault(item[3], []).append(item)
+            saved = sorted(
+                (s for group in pool.map(save, by_folder.values()) for s in group),
+                key=lambda s: s[0].run_id,
             )
-            elapsed = time.time() - started
-            test = data.where(
-                (F.col("run_id") == run.run_id)
-                & (F.col("backbone") == cand.backbone)
-                & (F.col("split") == "test")
+
+        # Every winner scores its own run's test rows; the union is
+        # materialized once and measured per run in two aggregations.
+        scored = cut_lineage(
+            reduce(
+                DataFrame.unionByName,
+                [
+                    scored_rows(
+                        model,
+                        data.where(
+                            (F.col("run_id") == run.run_id)
+                            & (F.col("backbone") == cand.backbone)
+                            & (F.col("split") == "test")
+                        ),
+                        cand.family,
+                    )
+                    for run, cand, model, _, _, _ in saved
+                ],
             )
-            scored = cut_lineage(scored_rows(model, test, cand.family))
-            ratios = evaluation.classification_ratios(scored).collect()
-            areas = evaluation.reported_areas(scored).collect()
-            ratio = ratios[0] if ratios else None
-            area = areas[0] if areas else None
-            row = {
+        )
+        ratios = {r.run_id: r for r in evaluation.classification_ratios(scored).collect()}
+        areas = {r.run_id: r for r in evaluation.reported_areas(scored).collect()}
+
+        rows = []
+        for run, cand, _, model_path, folder, elapsed in saved:
+            ratio = ratios.get(run.run_id)
+            area = areas.get(run.run_id)
+            rows.append({
                 "run_id": int(run.run_id),
                 "corpus": run.corpus,
                 "images_num": int(run.images_num),
@@ -261,8 +292,8 @@ def train_job(
                 "model_version": folder,
                 "execution_time_s": float(elapsed),
                 "logged_at": datetime.now(timezone.utc),
-            }
-            files.append_rows(spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1), log_path)
+            })
+        files.append_rows(spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1), log_path)
 
     accepted_ids = search_runs.join(
         validate_search_runs(search_runs, listing, prefix).where("accepted").select("run_id"),
