@@ -85,3 +85,20 @@ def test_embedding_fit_is_learnable(spark, data_dir):
     row = entrypoints.fit_on_embeddings(spark, os.path.join(data_dir, "sf0.01")).collect()[0]
     assert row.test_auroc > 0.9
     assert row.train_rows + row.test_rows == 500
+
+
+@pytest.mark.parametrize("family", ["decision_tree", "random_forest", "logistic_regression", "linear_svc"])
+def test_fit_on_one_class_gives_a_two_class_model(spark, family):
+    """A fold whose training rows hold one class still yields a two-class
+    model that the ROC evaluator accepts.  Trees and logistic regression
+    score such rows with a constant (ROC area 0.5); the SVM's margin may vary."""
+    data = _learnable(spark, n=120)
+    train = data.where("split = 'train' AND label = 0")
+    model = fitting.make_estimator(family).fit(fitting.fit_input(train, train.count()))
+    valid = data.where("split = 'test'").withColumn("features", array_to_vector("features"))
+    assert {r.label for r in valid.select("label").distinct().collect()} == {0, 1}
+    area = tuning._evaluator(family).evaluate(model.transform(valid))
+    if family == "linear_svc":
+        assert 0.0 <= area <= 1.0
+    else:
+        assert area == pytest.approx(0.5)
