@@ -22,48 +22,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tessella.llm.spots import ANCHORS
+
 GOOD, POOR, NO_OPINION = "g", "p", "-"
-# Share of a document's words (or lines) with each fault: up to the first value
-# it speaks for the document, from the second against it.
-FAULTS = {
-    "shouted words": (0.1, 0.3),
-    "exclamations": (0.05, 0.2),
-    "words with odd symbols": (0.05, 0.2),
-    "words without letters": (0.08, 0.2),
-    "words said twice in a row": (0.05, 0.15),
-    "repeated words": (0.75, 0.9),
-    "repeated lines": (0.2, 0.4),
+# Each heuristic looks at one share of a text's words.  Up to the first value it
+# votes for the document, from the second against it; with no first value it can
+# only object.
+HEURISTICS = {
+    "shouted": (None, 0.3),
+    "with exclamation marks": (None, 0.2),
+    "with odd symbols": (None, 0.2),
+    "said twice in a row": (None, 0.15),
+    "not common": (0.9, 0.97),
+    "not plain": (0.2, 0.4),
+    "said before": (0.55, 0.6),
+    "said before after the same word": (0.3, 0.5),
 }
+# The share of good documents that a heuristic may object to.
+FALSE_OBJECTIONS = 0.01
 _SYMBOLS = re.compile(r"\S*[#$%&*@^~|<>{}\\=_]\S*")
+_PLAIN = re.compile(r"(?<!\S)[^\W\d_]+[.,;:?]?(?!\S)")
 
 TERMS = 1024
 # Documents that the scorer is trained on at most.
 TRAINING_DOCUMENTS = 10_000
 
 
-def fault_shares(text: str) -> list[float]:
-    """The share of each of ``FAULTS`` in a text."""
-    words, lines = text.split(), [x for x in text.split("\n") if x.strip()]
-    n = max(len(words), 1)
-    distinct = set(words)
+def word_shares(text: str) -> list[float]:
+    """The share of a text's words that each of ``HEURISTICS`` looks at."""
+    words = text.split()
+    n = len(words)
     return [
         sum(map(str.isupper, words)) / n,
         text.count("!") / n,
         len(_SYMBOLS.findall(text)) / n,
-        sum(w.lower() == w.upper() for w in words) / n,
         sum(map(eq, words, words[1:])) / n,
-        1 - len(distinct) / n,
-        1 - len(set(lines)) / max(len(lines), 1),
+        1 - sum(map(ANCHORS.__contains__, words)) / n,
+        1 - len(_PLAIN.findall(text)) / n,
+        1 - len(set(words)) / n,
+        1 - (len(set(zip(words, words[1:]))) + 1) / n,
     ]
 
 
 def votes(text: str | None) -> str:
-    """One character per heuristic.  Texts without words get poor votes only."""
+    """One character per heuristic.  All object to a text without words."""
     if not text or not text.strip():
-        return POOR * len(FAULTS)
+        return POOR * len(HEURISTICS)
     return "".join(
-        GOOD if share <= good else POOR if share >= poor else NO_OPINION
-        for share, (good, poor) in zip(fault_shares(text), FAULTS.values())
+        POOR if share >= poor else GOOD if good is not None and share <= good else NO_OPINION
+        for share, (good, poor) in zip(word_shares(text), HEURISTICS.values())
     )
 
 
@@ -76,22 +83,38 @@ class VoteModel:
     given: np.ndarray
 
     def chance_good(self, patterns: list[str]) -> np.ndarray:
-        seen = np.array([[(GOOD + POOR + NO_OPINION).index(v) for v in p] for p in patterns])
+        seen = _codes(patterns)
         logs = np.log([self.good, 1 - self.good]) + np.log(
             self.given[np.arange(seen.shape[1]), :, seen]
         ).sum(axis=1)
-        return 1 / (1 + np.exp(np.clip(logs[:, 1] - logs[:, 0], -700, 700)))
+        return 1 / (1 + np.exp(np.clip(logs[:, 1] - logs[:, 0], -500, 500)))
+
+    def accuracy(self) -> np.ndarray:
+        """How often each heuristic is right when it votes."""
+        right = self.good * self.given[:, 0, 0] + (1 - self.good) * self.given[:, 1, 1]
+        return right / (right + self.good * self.given[:, 0, 1] + (1 - self.good) * self.given[:, 1, 0])
+
+
+def _codes(patterns: list[str]) -> np.ndarray:
+    return np.array([[(GOOD + POOR + NO_OPINION).index(v) for v in p] for p in patterns])
 
 
 def estimate_votes(counts: dict[str, int], rounds: int = 100) -> VoteModel:
-    """Expectation-maximisation over the counts of vote patterns, begun with the
-    guess that any poor vote is probably right."""
+    """Expectation-maximisation over the counts of vote patterns.
+
+    It begins with the guess that an objection is right more often than not.
+    The heuristics are made to object to hardly any good document, so that rate
+    is held to ``FALSE_OBJECTIONS``: otherwise a fault that comes alone would
+    pass for a kind of good document, as most heuristics see nothing wrong in it.
+    """
     patterns, weights = list(counts), np.array(list(counts.values()), float)
-    seen = np.array([[(GOOD + POOR + NO_OPINION).index(v) for v in p] for p in patterns])
+    seen = _codes(patterns)
     good = np.array([0.2 if POOR in p else 0.9 for p in patterns])
     for _ in range(rounds):
         share = np.stack([good, 1 - good]) * weights
         given = np.stack([(share @ (seen == v) + 0.5).T for v in range(3)], axis=-1)
+        given /= given.sum(axis=-1, keepdims=True)
+        given[:, 0, 1] = np.minimum(given[:, 0, 1], FALSE_OBJECTIONS)
         model = VoteModel(
             float((share[0].sum() + 0.5) / (weights.sum() + 1)), given / given.sum(axis=-1, keepdims=True)
         )
@@ -147,7 +170,7 @@ def train(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Scorer | None:
     The votes of all documents count.  The linear scorer is fitted on the
     ``sample`` documents with the smallest text hashes.
     """
-    # At most 3^7 patterns.
+    # At most 3^8 vote patterns.
     counted = docs.select(_votes("text").alias("votes")).groupBy("votes").count().collect()
     if not counted:
         return None
@@ -167,15 +190,19 @@ def train(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Scorer | None:
 
 def fit_linear(x: np.ndarray, target: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets by Adam over all rows."""
-    theta = np.zeros(x.shape[1] + 1)
-    first, second = np.zeros_like(theta), np.zeros_like(theta)
+    used = np.flatnonzero(x.any(axis=0))
+    rows = np.column_stack([np.ones(len(x), np.float32), x[:, used]])
+    target = target.astype(np.float32)
+    theta, first, second = np.zeros((3, rows.shape[1]), np.float32)
     for step in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-np.clip(x @ theta[1:] + theta[0], -50, 50))) - target
-        slope = np.concatenate([[error.mean()], error @ x / len(x) + 1e-6 * theta[1:]])
+        error = 1 / (1 + np.exp(-np.clip(rows @ theta, -50, 50))) - target
+        slope = error @ rows / len(rows) + 1e-6 * theta
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
-        theta -= 0.5 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return theta[1:], float(theta[0])
+        theta = theta - 0.5 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    weights = np.zeros(x.shape[1])
+    weights[used] = theta[1:]
+    return weights, float(theta[0])
 
 
 def score_documents(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataFrame:

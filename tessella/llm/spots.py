@@ -29,32 +29,36 @@ ANCHORS = frozenset(
     """.split()
 )
 CHAIN_WORDS = 2
+GAP = 4
 _WORDS = re.compile(r"\w+")
 
 
 def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int = CHAIN_WORDS) -> np.ndarray:
     """The sorted distinct 32-bit hashes of a text's spot signatures.
 
-    The start of the text anchors a chain too, so that texts without common
-    words have a signature.  A chain at the end may be shorter.  Text without
+    The start of the text anchors a chain too, and so does a word with no common
+    one among the ``GAP`` up to it, so that lists and tables have signatures.  A chain at the end may be shorter.  Text without
     any word counts as one signature of its own; an empty or null one has none.
     """
     if not text:
         return np.empty(0, np.uint32)
     words = _WORDS.findall(text.lower())
-    is_anchor = [w in anchors for w in words]
-    content = list(compress(words, map(not_, is_anchor)))
+    common = [w in anchors for w in words]
+    content = list(compress(words, map(not_, common)))
     if not content:
         return np.array([xxhash.xxh32_intdigest(" ".join(words) or text)], np.uint32)
     chains = content
     for k in range(1, chain):
         chains = [f"{a} {b}" for a, b in zip(chains, [*content[k:], *[""] * k])]
     chains.append("")
+    # How many common words there are up to each word, itself included.
+    before = np.cumsum(common)
+    far = np.concatenate([np.zeros(min(GAP, len(words)), bool), before[GAP:] == before[:-GAP]])
+    spots = np.flatnonzero(far | common)
     # The place of the first content word after each anchor.
-    spots = np.flatnonzero(is_anchor)
-    after = (spots - np.arange(len(spots))).tolist()
+    after = (spots + 1 - before[spots]).tolist()
     digest = xxhash.xxh32_intdigest
-    found = {digest(f"{a} {chains[k]}") for a, k in zip(compress(words, is_anchor), after)}
+    found = {digest(f"{words[i]} {chains[k]}") for i, k in zip(spots.tolist(), after)}
     found.add(digest(chains[0]))
     return np.array(sorted(found), np.uint32)
 

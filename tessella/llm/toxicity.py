@@ -81,7 +81,7 @@ class FactorizationMachine:
 
 
 def choose_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int = MODEL_TERMS) -> np.ndarray:
-    """The terms whose shares among toxic and other texts differ by over three
+    """The terms whose shares among toxic and other texts differ by over five
     standard errors, the clearest first, in ascending order."""
     terms, at = np.unique(np.concatenate(texts), return_inverse=True)
     label = np.repeat(toxic, [len(t) for t in texts])
@@ -90,12 +90,12 @@ def choose_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int = MODEL_T
     n1, n0 = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
     pooled = (yes + no) / (n1 + n0)
     error = np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0)) + 1e-9
-    clear = np.abs(yes / n1 - no / n0) / error * (yes + no >= 3)
+    clear = np.abs(yes / n1 - no / n0) / error * (yes + no >= 4)
     best = np.argsort(-clear, kind="stable")[:most]
-    return np.sort(terms[best[clear[best] > 3]])
+    return np.sort(terms[best[clear[best] > 5]])
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, passes: int = 30, seed: int = 3) -> FactorizationMachine:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, passes: int = 20, seed: int = 3) -> FactorizationMachine:
     """Trains by AdaGrad on the log loss.  ``toxic_share`` is that of all texts,
     which the sample need not have."""
     terms = choose_terms(texts, toxic) if texts else np.empty(0, np.uint32)
