@@ -116,7 +116,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     )
     halves = distinct.select("name", F.explode("halves").alias("half"))
     shared = cut_lineage(
-        halves.groupBy("half").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a <> b").select("half")
+        halves.groupBy("half").count().where("count > 1").select("half")
     )
     near = cut_lineage(halves.join(sized_broadcast(shared), "half", "left_semi").select("name").distinct())
     texts = (

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tessella.functions.ordered import rank_within
 from tessella.llm.words import ID_TYPE, word_encoder
 
+# Documents whose pieces are held in memory together.
+ROWS_AT_ONCE = 500
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
@@ -45,7 +47,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
+        for batch in (b[k : k + ROWS_AT_ONCE] for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
                 ids, start = ids + end, 0

@@ -42,6 +42,8 @@ _ENDED_BY_THEIR_LIKE = frozenset("li dd dt tr td th option".split())
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z]+")
 
+# Pages whose blocks are held in memory together.
+PAGES_AT_ONCE = 1000
 PATH_TERMS, WORD_TERMS, OTHER = 96, 24, 4
 INPUTS = PATH_TERMS + WORD_TERMS + OTHER
 
@@ -322,7 +324,7 @@ def main_text(source: Column, labeller: BlockLabeller | None = None) -> Column:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for sources in batches:
+        def read(sources: pd.Series) -> list[str]:
             found = [blocks(s) for s in sources]
             texts = [""] * len(found)
             # Pages of like length are read side by side, up to so many blocks at once.
@@ -332,6 +334,10 @@ def main_text(source: Column, labeller: BlockLabeller | None = None) -> Column:
                 some, order = order[-n:], order[:-n]
                 for k, chances in zip(some, labeller.chances([describe(found[k]) for k in some])):
                     texts[k] = "\n".join(b.text for b, c in zip(found[k], chances) if c >= 0.5)
-            yield pd.Series(texts, dtype=object)
+            return texts
+
+        for sources in batches:
+            parts = (read(sources[k : k + PAGES_AT_ONCE]) for k in range(0, len(sources), PAGES_AT_ONCE))
+            yield pd.Series(list(chain.from_iterable(parts)), dtype=object)
 
     return text(source)

@@ -122,7 +122,7 @@ def estimate_votes(counts: dict[str, int], rounds: int = 100) -> VoteModel:
     return model
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=100_000)
 def _term(word: str) -> int:
     """The hashed shape of a word: case, digits and symbols without lengths."""
     shape = re.sub(r"[^\W\d_]+", lambda m: "X" if m[0].isupper() else "x", word)

@@ -22,10 +22,10 @@ BEGINNINGS = (4, 5, 6)
 FACTORS = 4
 # Labelled documents that the model is trained on at most, half of them toxic
 # where there are enough.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 6_000
 # Terms that the model keeps at most: those most unlike between the classes.
 MODEL_TERMS = 8192
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 def word_terms(word: str) -> list[int]:

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 # Distinct words remembered by one worker before it starts anew; it bounds
 # memory and changes no result.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 ID_TYPE = np.dtype("<u4")
 
@@ -116,13 +116,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null is empty."""
-        split = [self.split(text) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for word in set().union(*split).difference(self.known):
-            self.known[word] = self._encode_word(word)
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        return [self._encode_text(text) if text else b"" for text in texts]
+
+    def _encode_text(self, text: str) -> bytes:
+        known, words = self.known, self.split(text)
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = self._encode_word(word)
+        return b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         """The pieces named by the ids, joined by blanks."""
