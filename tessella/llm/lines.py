@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -77,31 +77,42 @@ def _variants(lines: pd.Series) -> pd.Series:
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """``name`` of every line that has an earlier line one edit away.
+    """The ``place`` of every line that has an earlier line one edit away.
 
-    ``lines(name, place, line)`` holds distinct lines with their first place.
+    ``lines(place, line)`` holds distinct lines with their first place.  Lines
+    that are equal but for the character at one spot, or for one character more,
+    differ in that character alone, so no variant has more lines than there are
+    characters for its spots.
     """
-    variants = lines.select("name", "place", F.posexplode(_variants("line")).alias("spot", "variant"))
-    variants = cut_lineage(variants)
-    first = F.min(F.struct("place", "name"))
-    cut = variants.where("spot > 0")
-    uncut = variants.where("spot = 0")
-    # One character replaced: the same rest, cut at the same spot.
-    replaced = cut.join(
-        cut.groupBy("variant", "spot").agg(first.alias("other"), F.count("*").alias("n")).where("n > 1").drop("n"),
-        ["variant", "spot"],
+    variants = lines.select("place.*", F.posexplode(_variants("line")).alias("spot", "variant"))
+    own = F.struct("doc_id", "line_no")
+    same_cut = Window.partitionBy("variant", "spot")
+    same_rest = Window.partitionBy("variant")
+    near = (
+        variants.withColumns(
+            {
+                # One character less, or one more.
+                "whole": F.min(F.when(F.col("spot") == 0, own)).over(same_rest),
+                "cut": F.min(F.when(F.col("spot") > 0, own)).over(same_rest),
+            }
+        )
+        # One character replaced.
+        .withColumn("replaced", F.min(own).over(same_cut))
+        .select(
+            own.alias("place"),
+            F.explode(
+                F.array(F.when(F.col("spot") > 0, F.col("whole")).otherwise(F.col("cut")), "replaced")
+            ).alias("other"),
+        )
+        .where("other < place")
+        .distinct()
     )
-    # One character more or less: one line cut, the other whole.
-    longer = uncut.join(cut.groupBy("variant").agg(first.alias("other")), "variant")
-    shorter = cut.join(uncut.groupBy("variant").agg(first.alias("other")), "variant")
-    found = replaced.drop("spot").unionByName(longer.drop("spot")).unionByName(shorter.drop("spot"))
-    found = found.where("other.place < place").select("name", F.col("other.name").alias("other")).distinct()
-    texts = lines.select("name", "line")
+    others = lines.select(F.col("place").alias("other"), F.col("line").alias("other_line"))
     return (
-        found.join(texts, "name")
-        .join(texts.select(F.col("name").alias("other"), F.col("line").alias("other_line")), "other")
+        near.join(lines, "place")
+        .join(others, "other")
         .where(F.levenshtein("line", "other_line", 1).between(0, 1))
-        .select("name")
+        .select("place")
         .distinct()
     )
 
@@ -125,10 +136,11 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         .where(F.length("line") >= NEAR_MIN_CHARS - 1)
         .groupBy("name")
         .agg(F.min("place").alias("place"), F.first("line").alias("line"))
+        .select("place", "line")
     )
     repeats = near_repeats(cut_lineage(texts))
     return (
-        distinct.join(sized_broadcast(cut_lineage(repeats)), "name", "left_anti")
+        distinct.join(sized_broadcast(cut_lineage(repeats)), "place", "left_anti")
         .groupBy(F.col("place.doc_id").alias("doc_id"))
         .agg(F.collect_list("place.line_no").alias("kept"))
     )

@@ -9,14 +9,15 @@ crosses documents and none is padded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessella.functions.ordered import rank_within
 from tessella.llm.words import ID_TYPE, word_encoder
+from tessella.session import cut_lineage
 
 # Documents whose pieces are held in memory together.
 ROWS_AT_ONCE = 500
@@ -64,13 +65,22 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4
 
 def number_sequences(pieces: DataFrame) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: each piece is a sequence of its own,
-    numbered from 0 bucket by bucket, longest first."""
-    ranked = rank_within(
-        pieces.withColumn("_bucket", -F.col("length")),
-        [],
-        ["_bucket", "doc_id", "start"],
-        "_rank",
+    and ``length`` names its bucket.
+
+    The pieces are checkpointed first, so that the numbers, from 0 without
+    gaps, stay the same when a task runs again.
+    """
+    fixed = cut_lineage(pieces).withColumn("_row", F.monotonically_increasing_id())
+    fixed = fixed.withColumn("_part", F.shiftright("_row", 33))
+    # One row per partition.
+    sizes = sorted(map(tuple, fixed.groupBy("_part").count().collect()))
+    begins = accumulate((n for _, n in sizes), initial=0)
+    starts = pieces.sparkSession.createDataFrame(
+        [(part, begin) for (part, _), begin in zip(sizes, begins)], "_part long, _begin long"
+    )
+    number = F.col("_begin") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        fixed.join(F.broadcast(starts), "_part")
+        .withColumns({"sequence_id": number, "offset": F.lit(0).cast("long")})
+        .drop("_row", "_part", "_begin")
     )
-    return ranked.withColumns(
-        {"sequence_id": F.col("_rank").cast("long") - 1, "offset": F.lit(0).cast("long")}
-    ).drop("_rank", "_bucket")
