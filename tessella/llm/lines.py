@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
+from tessella.llm.columns import free_name
 from tessella.session import cut_lineage, sized_broadcast
 
 # Lines under this many characters must be equal to count as repeats: in a
@@ -165,9 +166,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     becomes empty.  A null text stays null.  Repeated rows of a doc_id are one
     document and keep the same lines.
     """
-    kept = kept_lines(docs).withColumnRenamed("doc_id", "_kept_doc").withColumnRenamed("kept", "_kept")
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_doc")), "left")
-    text = F.when(F.col("_kept").isNotNull(), _without_repeats("text", "_kept")).when(
+    doc, stay = free_name(docs, "_doc"), free_name(docs, "_stay")
+    kept = kept_lines(docs).select(F.col("doc_id").alias(doc), F.col("kept").alias(stay))
+    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col(doc)), "left")
+    text = F.when(F.col(stay).isNotNull(), _without_repeats("text", stay)).when(
         F.col("text").isNotNull(), F.lit("")
     )
     return joined.withColumn("text", text).select(docs.columns)

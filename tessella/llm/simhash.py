@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessella.llm.columns import free_name
 from tessella.llm.components import components
 from tessella.session import cut_lineage
 
@@ -177,10 +178,11 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     Repeated rows of a doc_id become one; rows without a doc_id stay."""
     found = near_duplicates(docs, words, max_bits)
     copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    row = free_name(docs, "_row")
     nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
     return (
         docs.join(copies, "doc_id", "left_anti")
-        .withColumn("_nameless", nameless)
-        .dropDuplicates(["doc_id", "_nameless"])
+        .withColumn(row, nameless)
+        .dropDuplicates(["doc_id", row])
         .select(docs.columns)
     )
