@@ -227,8 +227,7 @@ def approx_area_under_pr(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Fits, tuning and jobs.  Durable state lives below the shared work folder
-# (``spark.checkpoint.dir``), in folders named after the input folder, so
-# that the search's fold scores are computed once and shared by the jobs.
+# (``spark.checkpoint.dir``), in folders named after the job and input folder.
 
 
 def _state_dir(spark: SparkSession, job: str, base: str, fresh: bool = False) -> str:
@@ -238,10 +237,6 @@ def _state_dir(spark: SparkSession, job: str, base: str, fresh: bool = False) ->
     return work_path(spark, job, key)
 
 
-def _fold_cache(spark: SparkSession, base: str) -> str:
-    return posixpath.join(_state_dir(spark, "search", base), "fold_scores")
-
-
 def fit_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
     return fitting.fit_logistic_regression(_listing(spark, base))
 
@@ -267,24 +262,18 @@ def fit_on_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, base: str) -> DataFrame:
-    return tuning.cross_validate(
-        read_table(spark, base, "search_runs"), _listing(spark, base),
-        cache_path=_fold_cache(spark, base),
-    )
+    return tuning.cross_validate(read_table(spark, base, "search_runs"), _listing(spark, base))
 
 
 def select_best(spark: SparkSession, base: str) -> DataFrame:
-    return tuning.select_best(
-        read_table(spark, base, "search_runs"), _listing(spark, base),
-        cache_path=_fold_cache(spark, base),
-    )
+    return tuning.select_best(read_table(spark, base, "search_runs"), _listing(spark, base))
 
 
 def train_job(spark: SparkSession, base: str) -> DataFrame:
     state = _state_dir(spark, "train", base)
     log = jobs.train_job(
         read_table(spark, base, "search_runs"), _listing(spark, base), state,
-        model_store=posixpath.join(state, "models"), fold_cache=_fold_cache(spark, base),
+        model_store=posixpath.join(state, "models"),
     )
     return jobs.train_job_result(log)
 
@@ -293,7 +282,7 @@ def train_job_resume(spark: SparkSession, base: str, first_runs: int = 3) -> Dat
     """The training job stopped after ``first_runs`` runs, then started again."""
     state = _state_dir(spark, "train-resume", base, fresh=True)
     runs, listing = read_table(spark, base, "search_runs"), _listing(spark, base)
-    common = dict(model_store=posixpath.join(state, "models"), fold_cache=_fold_cache(spark, base))
+    common = dict(model_store=posixpath.join(state, "models"))
     jobs.train_job(runs, listing, state, max_runs=first_runs, **common)
     log = jobs.train_job(runs, listing, state, **common)
     return log.select(

@@ -18,6 +18,8 @@ from tessella.sources.listing import (
     LISTING_COLUMNS,
     content_digest,
     corpus_files,
+    corpus_names,
+    current_names,
     current_versions,
     with_shape,
 )
@@ -29,7 +31,7 @@ LATE_AFTER_SECONDS = 259_200
 def list_corpus(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """One row per corpus file, current version: path, corpus, class_name,
     file_name, modification_time, length.  Image validity plays no part."""
-    return corpus_files(listing, prefix).select(
+    return corpus_names(listing, prefix).select(
         "path", "corpus", "class_name", "file_name", "modification_time", "length"
     )
 
@@ -163,7 +165,7 @@ def name_labels(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
 def excluded_files(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """Listed paths that are not corpus files, with the first reason that applies:
     'outside_corpus', 'root_file', 'nested', 'hidden' or 'empty'."""
-    shaped = with_shape(current_versions(listing), prefix)
+    shaped = with_shape(current_names(listing), prefix)
     return shaped.where(F.col("reason").isNotNull()).select(
         "path", "corpus", "reason", "length"
     )

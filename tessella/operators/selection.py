@@ -16,16 +16,18 @@ from tessella.functions.hashing import file_key, fold_of, is_train
 from tessella.functions.ordered import rank_within
 from tessella.functions.images import image_info
 from tessella.operators.corpus import index_labels
-from tessella.sources.listing import CORPORA_PREFIX, corpus_files
+from tessella.sources.listing import CORPORA_PREFIX, corpus_files, corpus_names
 
 SPLIT_SEED = "1234"
 
 
-def ranked_files(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
+def ranked_files(listing: DataFrame, prefix: str = CORPORA_PREFIX, corpus: str | None = None) -> DataFrame:
     """Every corpus file with its 1-based ``rank`` by file name within its
     class.  Only names are ranked: invalid files take ranks too, and no bytes
-    are decoded here."""
-    files = corpus_files(listing, prefix).select("path", "corpus", "class_name", "file_name")
+    are decoded here.  ``corpus`` restricts the ranking to one corpus."""
+    if corpus is not None:
+        listing = listing.where(F.col("path").startswith(corpus + "/"))
+    files = corpus_names(listing, prefix).select("path", "corpus", "class_name", "file_name")
     return rank_within(files, ["corpus", "class_name"], ["file_name"])
 
 
@@ -59,7 +61,7 @@ def cap_per_class(
 ) -> DataFrame:
     """The first ``n`` files of each class of ``corpus`` by name (all when n is
     0), keeping only valid images; a negative ``n`` selects nothing."""
-    ranked = ranked_files(listing, prefix).where(F.col("corpus") == corpus)
+    ranked = ranked_files(listing, prefix, corpus).where(F.col("corpus") == corpus)
     if n < 0:
         return _rank_columns(ranked.where(F.lit(False)))
     chosen = ranked.where(pool_filter(F.col("rank"), F.lit(n)))
@@ -71,7 +73,7 @@ def holdout_per_class(
 ) -> DataFrame:
     """The ``n`` files of each class that follow the first ``offset`` by name,
     keeping only valid images."""
-    ranked = ranked_files(listing, prefix).where(F.col("corpus") == corpus)
+    ranked = ranked_files(listing, prefix, corpus).where(F.col("corpus") == corpus)
     if n < 0 or offset < 0:
         return _rank_columns(ranked.where(F.lit(False)))
     chosen = ranked.where(holdout_filter(F.col("rank"), F.lit(offset), F.lit(n)))

@@ -9,6 +9,7 @@ stops is restarted without redoing or repeating finished work.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,7 @@ from tessella.plans.tuning import (
     DEFAULT_PARALLELISM,
     Candidate,
     cached_fold_scores,
+    work_keys,
     candidates,
     mean_scores,
     refit,
@@ -62,6 +64,8 @@ RUN_LOG_SCHEMA = (
     "best_randomForest_numTrees int, best_lSVC_regParam double, best_lSVC_maxIter int, "
     "model_path string, model_version string, execution_time_s double, logged_at timestamp"
 )
+# The log as stored, with the digest of the settings and rows that a run had.
+STORED_LOG_SCHEMA = RUN_LOG_SCHEMA + ", work_key string"
 
 TRAIN_JOB_COLUMNS = (
     "run_id", "train_rows", "test_rows", "candidates", "candidate_id", "backbone", "family",
@@ -120,6 +124,15 @@ def _axes_map(run_row) -> dict:
     return run_row["_axes"] or {}
 
 
+def _job_keys(runs: list, rows: DataFrame, cands: list) -> dict[int, str]:
+    """A digest per run of its settings and of the rows and candidates it trains on."""
+    work = work_keys(rows, cands, {r.run_id: int(r.fold_num) for r in runs})
+    return {
+        r.run_id: hashlib.sha256(repr((work[r.run_id], sorted(r.asDict().items()))).encode()).hexdigest()
+        for r in runs
+    }
+
+
 def train_job(
     search_runs: DataFrame,
     listing: DataFrame,
@@ -127,13 +140,12 @@ def train_job(
     model_store: str | None = None,
     parallelism: int = DEFAULT_PARALLELISM,
     max_runs: int | None = None,
-    fold_cache: str | None = None,
     prefix: str = CORPORA_PREFIX,
 ) -> DataFrame:
     """Train and select a classifier for every accepted search run.
 
     Rejected runs are recorded with their reasons.  For each accepted run not
-    yet in the run log: cross-validate its grid (fold scores cached durably),
+    yet in the run log with the same settings and images: cross-validate its grid (fold scores cached durably),
     refit the winner and save it under ``<models_path>/<Backbone>_<Family>``.
     The winners then score their test rows together and the finished runs'
     log rows are appended in one write.  ``max_runs`` bounds how many
@@ -143,9 +155,6 @@ def train_job(
     spark = listing.sparkSession
     log_path = _state(state_dir, "run_log")
     record_verdicts(validate_search_runs(search_runs, listing, prefix), _state(state_dir, "run_verdicts"))
-    logged = files.read_or_empty(spark, log_path, RUN_LOG_SCHEMA)
-    done = {r.run_id for r in logged.select("run_id").distinct().collect()}
-
     axes = F.map_from_entries(
         F.filter(
             F.array(
@@ -161,18 +170,27 @@ def train_job(
         )
     )
     runs = accepted_runs(search_runs, listing, prefix).withColumn("_axes", axes).collect()
+    all_rows = run_features(search_runs, listing, prefix)
+    all_candidates = candidates(search_runs, listing, prefix)
+    keys = _job_keys(runs, all_rows, all_candidates)
+    current = spark.createDataFrame(list(keys.items()), "run_id bigint, work_key string")
+
+    def finished() -> DataFrame:
+        log = files.read_or_empty(spark, log_path, STORED_LOG_SCHEMA)
+        return log.join(F.broadcast(current), ["run_id", "work_key"], "left_semi").drop("work_key")
+
+    done = {r.run_id for r in finished().select("run_id").distinct().collect()}
     pending = sorted((r for r in runs if r.run_id not in done), key=lambda r: r.run_id)
     if max_runs is not None:
         pending = pending[: max(0, max_runs)]
     if pending:
         ids = [r.run_id for r in pending]
-        subset = search_runs.where(F.col("run_id").isin(ids))
         fold_nums = {r.run_id: int(r.fold_num) for r in pending}
         started = time.time()
-        data = run_features(subset, listing, prefix)
-        cands = candidates(subset, listing, prefix)
+        data = all_rows.where(F.col("run_id").isin(ids))
+        cands = [c for c in all_candidates if c.run_id in set(ids)]
         scores = cached_fold_scores(
-            spark, data, cands, fold_nums, fold_cache or _state(state_dir, "fold_scores"), parallelism
+            spark, data, cands, fold_nums, _state(state_dir, "fold_scores"), parallelism
         )
         fold_frame = spark.createDataFrame([(k, v) for k, v in fold_nums.items()], "run_id bigint, fold_num int")
         best = {b.run_id: b for b in winners(mean_scores(scores.where(F.col("run_id").isin(ids)), fold_frame)).collect()}
@@ -292,16 +310,11 @@ def train_job(
                 "model_version": folder,
                 "execution_time_s": float(elapsed),
                 "logged_at": datetime.now(timezone.utc),
+                "work_key": keys[run.run_id],
             })
-        files.append_rows(spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1), log_path)
+        files.append_rows(spark.createDataFrame(rows, STORED_LOG_SCHEMA).coalesce(1), log_path)
 
-    accepted_ids = search_runs.join(
-        validate_search_runs(search_runs, listing, prefix).where("accepted").select("run_id"),
-        "run_id",
-        "left_semi",
-    ).select("run_id")
-    final = files.read_or_empty(spark, log_path, RUN_LOG_SCHEMA).join(accepted_ids, "run_id", "left_semi")
-    return final
+    return finished()
 
 
 def train_job_result(log: DataFrame) -> DataFrame:
@@ -384,21 +397,17 @@ def stage_training_images(
 ) -> DataFrame:
     """Write each accepted run's capped training images, partitioned by run
     and class, replacing that run's earlier selection; returns the written rows."""
-    spark = listing.sparkSession
-    runs = accepted_runs(search_runs, listing, prefix).select("run_id", "corpus", "images_num")
     pool = training_pool(search_runs, listing, prefix).select("run_id", "path")
     content = valid_images(listing, prefix).select("path", "class_name", "file_name", "length", "content")
     chosen = pool.join(content.join(pool.select("path").distinct(), "path", "left_semi"), "path").select(
         "run_id", "path", "class_name", "file_name", "length", "content"
     )
-    files.write_partitioned_selection(chosen, target, ["run_id", "class_name"])
-    ids = [r.run_id for r in runs.collect()]
-    written = files.read_partitioned(
-        spark, target, "path string, file_name string, length bigint, content binary, run_id bigint, class_name string"
-    )
-    return written.where(F.col("run_id").isin(ids)).select(
-        "run_id", "path", "class_name", "file_name", "length", "content"
-    )
+    return files.replace_selection(
+        chosen,
+        target,
+        ["run_id", "class_name"],
+        "path string, file_name string, length bigint, content binary, run_id bigint, class_name string",
+    ).select("run_id", "path", "class_name", "file_name", "length", "content")
 
 
 def stage_holdout_images(
@@ -407,21 +416,17 @@ def stage_holdout_images(
 ) -> DataFrame:
     """Write each accepted request's hold-out images, partitioned by request
     and class, replacing that request's earlier selection."""
-    spark = listing.sparkSession
     holdout = holdout_per_request(predict_runs, saved_models, listing, prefix)
     content = valid_images(listing, prefix).select("path", "length", "content")
     chosen = holdout.join(content, "path").select(
         "request_id", "path", "class_name", "file_name", "length", "content"
     )
-    files.write_partitioned_selection(chosen, target, ["request_id", "class_name"])
-    ids = [r.request_id for r in accepted_requests(predict_runs, saved_models, listing, prefix).select("request_id").collect()]
-    written = files.read_partitioned(
-        spark, target,
+    return files.replace_selection(
+        chosen,
+        target,
+        ["request_id", "class_name"],
         "path string, file_name string, length bigint, content binary, request_id bigint, class_name string",
-    )
-    return written.where(F.col("request_id").isin(ids)).select(
-        "request_id", "path", "class_name", "file_name", "length", "content"
-    )
+    ).select("request_id", "path", "class_name", "file_name", "length", "content")
 
 
 QUARANTINE_SCHEMA = (

@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,23 @@ def remove_own(spark: SparkSession, path: str) -> None:
     _fs(spark, path).delete(_path(spark, path), True)
 
 
+SELECTIONS_SCHEMA = "folder string, written_at timestamp"
+
+
+def replace_selection(df: DataFrame, path: str, partition_cols: list[str], schema: str) -> DataFrame:
+    """Write ``df`` as the whole selection at ``path`` and read it back.
+
+    Every call writes a folder of its own, which a row in the log beside it then
+    makes current.  So nothing of an earlier selection stays in view, and a call
+    that stops half way changes nothing."""
+    spark = df.sparkSession
+    folder = posixpath.join(path, uuid.uuid4().hex)
+    df.write.partitionBy(*partition_cols).parquet(folder)
+    now = datetime.now(timezone.utc)
+    append_rows(spark.createDataFrame([(folder, now)], SELECTIONS_SCHEMA).coalesce(1), path + "-log")
+    return read_partitioned(spark, folder, schema)
+
+
 def write_partitioned_selection(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write rows partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite)."""
@@ -88,9 +106,11 @@ def export_single_csv(df: DataFrame, target: str) -> None:
     spark = df.sparkSession
     parent = posixpath.dirname(target.rstrip("/"))
     staging = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
-    df.repartition(1).write.option("header", True).csv(staging)
+    df.repartition(1).write.option("header", True).option("maxRecordsPerFile", 0).csv(staging)
     parts = [n for n in list_names(spark, staging) if n.startswith("part-")]
-    if len(parts) == 1:
+    if len(parts) > 1:
+        raise RuntimeError(f"{len(parts)} part files in {staging} for one export; nothing was replaced")
+    if parts:
         rename_over(spark, posixpath.join(staging, parts[0]), target)
     else:
         header = ",".join(df.columns)
@@ -159,6 +179,7 @@ def export_csv_per_key(df: DataFrame, key: str, targets: dict, columns: list[str
         .repartition(F.col(key))
         .sortWithinPartitions(key, *columns)
         .write.option("header", True)
+        .option("maxRecordsPerFile", 0)
         .partitionBy(key)
         .csv(staging)
     )
@@ -166,7 +187,9 @@ def export_csv_per_key(df: DataFrame, key: str, targets: dict, columns: list[str
     for value, target in targets.items():
         folder = posixpath.join(staging, f"{key}={value}")
         parts = [n for n in list_names(spark, folder) if n.startswith("part-")]
-        if len(parts) == 1:
+        if len(parts) > 1:
+            raise RuntimeError(f"{len(parts)} part files in {folder} for one export; nothing was replaced")
+        if parts:
             rename_over(spark, posixpath.join(folder, parts[0]), target)
             continue
         if header_dir is None:

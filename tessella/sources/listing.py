@@ -49,6 +49,26 @@ def current_versions(listing: DataFrame, with_versions: bool = False) -> DataFra
     return out.select(*cols)
 
 
+def current_names(listing: DataFrame) -> DataFrame:
+    """``path, modification_time, arrived_at, length`` of the current versions,
+    without moving any file's bytes.
+
+    Bytes decide only between versions with both times equal.  They are read for
+    the paths where such versions differ in length, if there are any."""
+    times = ("modification_time", "arrived_at")
+    found = listing.groupBy("path").agg(
+        F.max(F.struct(*times, F.col("length"))).alias("_long"),
+        F.max(F.struct(*times, (-F.col("length")).alias("length"))).alias("_short"),
+    )
+    is_tied = F.col("_long.length") != -F.col("_short.length")
+    names = found.select("path", *[F.col(f"_long.{c}").alias(c) for c in (*times, "length")], is_tied.alias("_tied"))
+    tied = names.where("_tied").select("path")
+    if tied.isEmpty():
+        return names.drop("_tied")
+    resolved = current_versions(listing.join(tied, "path", "left_semi"))
+    return names.where("not _tied").drop("_tied").unionByName(resolved.drop("content"))
+
+
 def _root_pattern(prefix: str) -> str:
     return "(?s)^\\Q" + prefix + "\\E([^/]+)/(.*)$"
 
@@ -102,6 +122,13 @@ def with_shape(df: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     )
 
 
+def corpus_names(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
+    """The corpus files of ``corpus_files`` without their content."""
+    return with_shape(current_names(listing), prefix).where(F.col("reason").isNull()).select(
+        "path", "corpus", "class_name", "file_name", "modification_time", "length", "arrived_at"
+    )
+
+
 def corpus_files(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """Current versions of the corpus files: root/class/file paths, names not
     hidden, content not empty.  Keeps ``content`` for later decoding."""
