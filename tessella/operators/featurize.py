@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessella.functions.images import block_features
-from tessella.operators.corpus import valid_images
-from tessella.sources.listing import CORPORA_PREFIX
+from tessella.sources.listing import CORPORA_PREFIX, corpus_files
 
 # Stand-in backbones and their grid sizes.
 GRID_BACKBONES = {"grid2": 2, "grid4": 4}
@@ -43,13 +42,13 @@ def featurize_images(
     prefix: str = CORPORA_PREFIX,
 ) -> DataFrame:
     """One row per (valid image, backbone): path, backbone, class_name, features."""
-    images = valid_images(listing, prefix).select("path", "corpus", "class_name", "content")
+    images = corpus_files(listing, prefix).select("path", "corpus", "class_name", "content")
     return featurize_frame(images, backbones).select("path", "backbone", "class_name", "features")
 
 
 def feature_means_per_class(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """Element-wise mean feature vector per (corpus, class, backbone)."""
-    images = valid_images(listing, prefix).select("path", "corpus", "class_name", "content")
+    images = corpus_files(listing, prefix).select("path", "corpus", "class_name", "content")
     feats = featurize_frame(images)
     exploded = feats.select(
         "corpus", "class_name", "backbone", F.posexplode("features").alias("i", "x")
@@ -63,15 +62,3 @@ def feature_means_per_class(listing: DataFrame, prefix: str = CORPORA_PREFIX) ->
             "mean_features"
         ),
     )
-
-
-def feature_table_rows(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
-    """Rows of the feature table: every valid image once per stand-in backbone,
-    with its corpus, class, version's modification time and content MD5."""
-    images = valid_images(listing, prefix).select(
-        "path", "corpus", "class_name", "modification_time",
-        F.md5(F.col("content")).alias("content_md5"), "content",
-    )
-    return featurize_frame(images).select(
-        "path", "backbone", "corpus", "class_name", "modification_time", "content_md5", "features"
-    )
