@@ -51,7 +51,7 @@ from tessella.plans.tuning import (
 )
 from tessella.session import cut_lineage
 from tessella.sinks import files
-from tessella.sources.listing import CORPORA_PREFIX
+from tessella.sources.listing import CORPORA_PREFIX, corpus_files
 
 RUN_LOG_SCHEMA = (
     "run_id bigint, corpus string, images_num int, class_sizes map<string,bigint>, "
@@ -398,7 +398,7 @@ def stage_training_images(
     """Write each accepted run's capped training images, partitioned by run
     and class, replacing that run's earlier selection; returns the written rows."""
     pool = training_pool(search_runs, listing, prefix).select("run_id", "path")
-    content = valid_images(listing, prefix).select("path", "class_name", "file_name", "length", "content")
+    content = corpus_files(listing, prefix).select("path", "class_name", "file_name", "length", "content")
     chosen = pool.join(content.join(pool.select("path").distinct(), "path", "left_semi"), "path").select(
         "run_id", "path", "class_name", "file_name", "length", "content"
     )
@@ -417,7 +417,7 @@ def stage_holdout_images(
     """Write each accepted request's hold-out images, partitioned by request
     and class, replacing that request's earlier selection."""
     holdout = holdout_per_request(predict_runs, saved_models, listing, prefix)
-    content = valid_images(listing, prefix).select("path", "length", "content")
+    content = corpus_files(listing, prefix).select("path", "length", "content")
     chosen = holdout.join(content, "path").select(
         "request_id", "path", "class_name", "file_name", "length", "content"
     )

@@ -8,7 +8,9 @@ current version of each path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Where corpus roots live: a root is this prefix followed by one name.
@@ -18,6 +20,20 @@ VERSION_ORDER = ("modification_time", "arrived_at", "content")
 LISTING_COLUMNS = ("path", "modification_time", "length", "content", "arrived_at")
 
 
+def read_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of all files now below ``folder``, which holds corpora as
+    ``<corpus>/<class>/<file>``.
+
+    Append it to a kept listing, or use it as it is with ``folder`` as the
+    ``prefix`` of the jobs, written as in the listing's paths and ending in '/'.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    now = F.lit(datetime.now(timezone.utc))
+    return found.select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content", now.alias("arrived_at")
+    )
+
+
 def content_digest(content: Column) -> Column:
     """SHA-256 of the file bytes: versions are told apart by digest, so
     counting distinct versions shuffles 32 bytes per version, not the file."""

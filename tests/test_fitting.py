@@ -27,7 +27,7 @@ def _learnable(spark, n=300, seed=4):
 def test_closed_form_intercept_is_log_odds(spark):
     df = _learnable(spark).where("split = 'train'")
     model = fitting.make_estimator("logistic_regression", max_iter=100, reg_param=10.0, elastic_net_param=1.0).fit(
-        fitting.fit_input(df, df.count())
+        fitting.fit_input(df, *fitting.fit_size(df))
     )
     pos = df.where("label = 1").count()
     neg = df.count() - pos
@@ -44,16 +44,16 @@ def test_families_learn_a_learnable_rule(spark, family):
 
 def test_refit_in_another_order_gives_the_same_model(spark):
     df = _learnable(spark).where("split = 'train'")
-    a = fitting.make_estimator("logistic_regression", max_iter=20, reg_param=0.1).fit(fitting.fit_input(df, 300))
+    a = fitting.make_estimator("logistic_regression", max_iter=20, reg_param=0.1).fit(fitting.fit_input(df, *fitting.fit_size(df)))
     b = fitting.make_estimator("logistic_regression", max_iter=20, reg_param=0.1).fit(
-        fitting.fit_input(df.orderBy(F.rand(3)).repartition(3), 300)
+        fitting.fit_input(df.orderBy(F.rand(3)).repartition(3), *fitting.fit_size(df))
     )
     assert a.coefficients.toArray() == pytest.approx(b.coefficients.toArray(), abs=1e-4)
 
 
 def test_saved_model_reloads_with_equal_predictions(spark):
     df = _learnable(spark)
-    model = fitting.make_estimator("logistic_regression", max_iter=20).fit(fitting.fit_input(df, 300))
+    model = fitting.make_estimator("logistic_regression", max_iter=20).fit(fitting.fit_input(df, *fitting.fit_size(df)))
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "m")
     model.write().save(path)
     again = LogisticRegressionModel.load(path)
@@ -94,7 +94,7 @@ def test_fit_on_one_class_gives_a_two_class_model(spark, family):
     score such rows with a constant (ROC area 0.5); the SVM's margin may vary."""
     data = _learnable(spark, n=120)
     train = data.where("split = 'train' AND label = 0")
-    model = fitting.make_estimator(family).fit(fitting.fit_input(train, train.count()))
+    model = fitting.make_estimator(family).fit(fitting.fit_input(train, *fitting.fit_size(train)))
     valid = data.where("split = 'test'").withColumn("features", array_to_vector("features"))
     assert {r.label for r in valid.select("label").distinct().collect()} == {0, 1}
     area = tuning._evaluator(family).evaluate(model.transform(valid))
@@ -102,3 +102,12 @@ def test_fit_on_one_class_gives_a_two_class_model(spark, family):
         assert 0.0 <= area <= 1.0
     else:
         assert area == pytest.approx(0.5)
+
+
+def test_wide_vectors_are_fitted_in_several_partitions(spark):
+    rows = spark.range(100).select(
+        (F.col("id") % 2).cast("int").alias("label"), F.array_repeat(F.lit(1.0), 4).alias("features")
+    )
+    assert fitting.fit_size(rows) == (100, 4)
+    assert fitting.fit_input(rows, 100, 4).rdd.getNumPartitions() == 1
+    assert fitting.fit_input(rows, 500_000, 4096).rdd.getNumPartitions() > 100
