@@ -275,6 +275,7 @@ def train_job(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "search_runs"), _listing(spark, base), state,
         model_store=posixpath.join(state, "models"),
     )
+    jobs.run_log_csv(spark, state, posixpath.join(state, "run_log.csv"))
     return jobs.train_job_result(log)
 
 

@@ -2,7 +2,7 @@
 
 Jobs keep their durable state below a state folder the caller names (on a
 cluster, below ``spark.checkpoint.dir``): the run log, validation verdicts,
-cross-validation fold scores and saved model versions.  Every run's fold
+cross-validation fold scores and saved models.  Every run's fold
 scores and log row are appended as soon as they are complete, so a job that
 stops is restarted without redoing or repeating finished work.
 """
@@ -14,7 +14,6 @@ import posixpath
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from tessella.operators.selection import ranked_files
 from tessella.operators.corpus import valid_images
 from tessella.plans import evaluation
 from tessella.plans.fitting import FAMILY_CLASSES
-from tessella.plans.models import BACKBONE_MODEL_NAMES
+from tessella.plans.models import BACKBONE_MODEL_NAMES, SAVED_MODELS_SCHEMA, saved_trees
 from tessella.plans.requests import (
     accepted_requests,
     holdout_per_request,
@@ -115,6 +114,33 @@ def scored_rows(model, rows: DataFrame, family: str) -> DataFrame:
     )
 
 
+def saved_model(
+    spark: SparkSession, model, folder: str, cand: Candidate, model_path: str, class_names: list
+) -> DataFrame:
+    """The ``saved_models`` row of a model that MLlib saved in ``folder``."""
+    linear = cand.family in ("logistic_regression", "linear_svc")
+    row = {
+        "model_id": time.time_ns() // 1000,
+        "run_id": int(cand.run_id),
+        "model_path": model_path,
+        "saved_at": datetime.now(timezone.utc),
+        "backbone": cand.backbone,
+        "family": FAMILY_CLASSES[cand.family],
+        "num_features": int(model.numFeatures),
+        "class_names": class_names,
+        "coefficients": model.coefficients.toArray().tolist() if linear else None,
+        "intercept": float(model.intercept) if linear else None,
+        "threshold": float(model.getThreshold()) if linear else None,
+        "trees": None,
+        "params": (cand.reg_param, cand.max_iter, cand.elastic_net_param, cand.num_trees),
+    }
+    saved = spark.createDataFrame([row], SAVED_MODELS_SCHEMA).coalesce(1)
+    if linear:
+        return saved
+    trees = saved_trees(spark.read.parquet(posixpath.join(folder, "data")))
+    return saved.drop("trees").crossJoin(F.broadcast(trees)).select(saved.columns)
+
+
 def record_verdicts(verdicts: DataFrame, path: str) -> None:
     """Keep the latest validation verdicts (accepted or not, with reasons)."""
     verdicts.write.mode("overwrite").parquet(path)
@@ -145,10 +171,10 @@ def train_job(
     """Train and select a classifier for every accepted search run.
 
     Rejected runs are recorded with their reasons.  For each accepted run not
-    yet in the run log with the same settings and images: cross-validate its grid (fold scores cached durably),
-    refit the winner and save it under ``<models_path>/<Backbone>_<Family>``.
-    The winners then score their test rows together and the finished runs'
-    log rows are appended in one write.  ``max_runs`` bounds how many
+    yet in the run log with the same settings and images: cross-validate its
+    grid (fold scores cached durably), refit the winner, save it under
+    ``<models_path>/<Backbone>_<Family>`` and append the run's log row, so that
+    a stop costs only the runs in progress.  ``max_runs`` bounds how many
     pending runs this call finishes; a later call picks up the rest.
     Returns the logged rows of all accepted runs finished so far.
     """
@@ -216,19 +242,23 @@ def train_job(
         ):
             labels.setdefault(row.run_id, {})[row.label] = (row.class_name, row.n)
 
-        def finish(run):
-            """Refit the run's winner on all its training rows."""
-            win = best[run.run_id]
-            cand = by_id[(run.run_id, win.candidate_id)]
-            model_path = f"{run.models_path}/{BACKBONE_MODEL_NAMES[cand.backbone]}_{FAMILY_CLASSES[cand.family]}"
-            return run, cand, refit(data, cand), model_path
-
-        def save(group):
-            """Save the winners sharing one model folder, in run order, so the
-            newest version of a shared folder is the last run's."""
-            out = []
-            for run, cand, model, model_path in group:
-                names = [labels.get(run.run_id, {}).get(i, (None, 0))[0] for i in range(2)]
+        def fit_and_measure(run):
+            """Refit the run's winner on all its training rows and measure it on its test rows."""
+            cand = by_id[(run.run_id, best[run.run_id].candidate_id)]
+            model = refit(data, cand)
+            test = data.where(
+                (F.col("run_id") == run.run_id) & (F.col("backbone") == cand.backbone) & (F.col("split") == "test")
+            )
+            scored = cut_lineage(scored_rows(model, test, cand.family))
+            ratio = evaluation.classification_ratios(scored).first()
+            return run, cand, model, ratio, evaluation.reported_areas(scored).first()
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            # In run order, so that the newest version of a shared folder is the last run's.
+            for run, cand, model, ratio, area in pool.map(fit_and_measure, pending):
+                model_path = f"{run.models_path}/{BACKBONE_MODEL_NAMES[cand.backbone]}_{FAMILY_CLASSES[cand.family]}"
+                classes = labels.get(run.run_id, {})
+                names = [classes.get(i, (None, 0))[0] for i in range(2)]
                 folder = files.save_versioned_model(
                     spark,
                     model,
@@ -242,79 +272,47 @@ def train_job(
                         "candidate_id": int(cand.candidate_id),
                     },
                 )
-                out.append((run, cand, model, model_path, folder, time.time() - started))
-            return out
+                saved = saved_model(spark, model, posixpath.join(folder, "model"), cand, model_path, names)
+                files.append_rows(saved, _state(state_dir, "saved_models"))
+                count = counts[run.run_id]
+                row = {
+                    "run_id": int(run.run_id),
+                    "corpus": run.corpus,
+                    "images_num": int(run.images_num),
+                    "class_sizes": {name: int(n) for name, n in classes.values() if name is not None},
+                    "train_rows": int(count.train_rows) // max(1, int(count.nb)),
+                    "test_rows": int(count.test_rows) // max(1, int(count.nb)),
+                    "candidates": int(n_cands.get(run.run_id, 0)),
+                    "candidate_id": int(cand.candidate_id),
+                    "backbone": cand.backbone,
+                    "family": FAMILY_CLASSES[cand.family],
+                    "accuracy": float(ratio.accuracy) if ratio else 0.0,
+                    "precision": float(ratio.precision) if ratio else 0.0,
+                    "recall": float(ratio.recall) if ratio else 0.0,
+                    "f1": float(ratio.f1) if ratio else 0.0,
+                    "aupr": None if area is None or area.aupr is None else float(area.aupr),
+                    "auroc": None if area is None or area.auroc is None else float(area.auroc),
+                    "train_ratio": float(run.train_ratio),
+                    "test_ratio": float(run.test_ratio),
+                    "featurizers": list(run.backbones),
+                    "classifiers": list(run.families),
+                    "axes": {k: [float(x) for x in v] for k, v in _axes_map(run).items()},
+                    **winner_keys(cand),
+                    "model_path": model_path,
+                    "model_version": folder,
+                    "execution_time_s": time.time() - started,
+                    "logged_at": datetime.now(timezone.utc),
+                    "work_key": keys[run.run_id],
+                }
+                files.append_rows(spark.createDataFrame([row], STORED_LOG_SCHEMA).coalesce(1), log_path)
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(finish, pending))
-            by_folder: dict[str, list] = {}
-            for item in fitted:
-                by_folder.setdefault(item[3], []).append(item)
-            saved = sorted(
-                (s for group in pool.map(save, by_folder.values()) for s in group),
-                key=lambda s: s[0].run_id,
-            )
+    return finished()
 
-        # Every winner scores its own run's test rows; the union is
-        # materialized once and measured per run in two aggregations.
-        scored = cut_lineage(
-            reduce(
-                DataFrame.unionByName,
-                [
-                    scored_rows(
-                        model,
-                        data.where(
-                            (F.col("run_id") == run.run_id)
-                            & (F.col("backbone") == cand.backbone)
-                            & (F.col("split") == "test")
-                        ),
-                        cand.family,
-                    )
-                    for run, cand, model, _, _, _ in saved
-                ],
-            )
-        )
-        ratios = {r.run_id: r for r in evaluation.classification_ratios(scored).collect()}
-        areas = {r.run_id: r for r in evaluation.reported_areas(scored).collect()}
-
-        rows = []
-        for run, cand, _, model_path, folder, elapsed in saved:
-            ratio = ratios.get(run.run_id)
-            area = areas.get(run.run_id)
-            rows.append({
-                "run_id": int(run.run_id),
-                "corpus": run.corpus,
-                "images_num": int(run.images_num),
-                "class_sizes": {
-                    name: int(n) for name, n in labels.get(run.run_id, {}).values() if name is not None
-                },
-                "train_rows": int(counts[run.run_id].train_rows) // max(1, int(counts[run.run_id].nb)),
-                "test_rows": int(counts[run.run_id].test_rows) // max(1, int(counts[run.run_id].nb)),
-                "candidates": int(n_cands.get(run.run_id, 0)),
-                "candidate_id": int(cand.candidate_id),
-                "backbone": cand.backbone,
-                "family": FAMILY_CLASSES[cand.family],
-                "accuracy": float(ratio.accuracy) if ratio else 0.0,
-                "precision": float(ratio.precision) if ratio else 0.0,
-                "recall": float(ratio.recall) if ratio else 0.0,
-                "f1": float(ratio.f1) if ratio else 0.0,
-                "aupr": None if area is None or area.aupr is None else float(area.aupr),
-                "auroc": None if area is None or area.auroc is None else float(area.auroc),
-                "train_ratio": float(run.train_ratio),
-                "test_ratio": float(run.test_ratio),
-                "featurizers": list(run.backbones),
-                "classifiers": list(run.families),
-                "axes": {k: [float(x) for x in v] for k, v in _axes_map(run).items()},
-                **winner_keys(cand),
-                "model_path": model_path,
-                "model_version": folder,
-                "execution_time_s": float(elapsed),
-                "logged_at": datetime.now(timezone.utc),
-                "work_key": keys[run.run_id],
-            })
-        files.append_rows(spark.createDataFrame(rows, STORED_LOG_SCHEMA).coalesce(1), log_path)
 
-    return finished()
+def trained_models(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The models that the training job saved below ``state_dir``, as a
+    ``saved_models`` table for prediction requests."""
+    return files.read_or_empty(spark, _state(state_dir, "saved_models"), SAVED_MODELS_SCHEMA)
 
 
 def train_job_result(log: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tessella.plans.fitting import FAMILY_CLASSES
 from tessella.plans.search import candidate_counts, validate_search_runs
 from tessella.plans.tuning import run_features
 from tessella.sinks import files
+from tessella.sources.listing import corpus_files
 from tessella.sources.tables import read_table
 
 
@@ -57,3 +58,25 @@ def test_resumed_job_logs_each_run_once_with_its_own_metrics(spark, data_dir, tm
             assert _close(getattr(row, name), getattr(ratio[0], name) if ratio else 0.0), name
         for name in ("aupr", "auroc"):
             assert _close(getattr(row, name), getattr(area[0], name) if area else None), name
+
+    # Prediction requests run on the models just trained.
+    requests = spark.createDataFrame(
+        [(i, r.corpus, r.model_path, 3, 4) for i, r in enumerate(log)],
+        "request_id bigint, corpus string, model_path string, images_num int, images_num_run_best int",
+    )
+    trained = jobs.trained_models(spark, state)
+    assert sorted(r.run_id for r in trained.collect()) == sorted(ids)
+    predicted = jobs.predict_job(requests, trained, listing, state, str(tmp_path / "exports")).collect()
+    assert {r.request_id for r in predicted} == set(range(len(log)))
+    images = corpus_files(listing).select("path", "content")
+    for i, row in enumerate(log):
+        mine = {r.path: (r.prediction, r.predicted_name) for r in predicted if r.request_id == i}
+        want = jobs.predict_with_classifier(
+            spark, files.physical_path(store, row.model_path), images.where(F.col("path").isin(list(mine)))
+        )
+        assert {r.path: (r.prediction, r.predicted_name) for r in want.collect()} == mine
+
+    target = tmp_path / "log.csv"
+    jobs.run_log_csv(spark, state, str(target))
+    exported = spark.read.option("header", True).option("escape", '"').csv(str(target)).collect()
+    assert sorted(int(r.run_id) for r in exported) == sorted(ids)
