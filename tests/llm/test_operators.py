@@ -114,6 +114,45 @@ def test_repeated_lines_go_and_the_earliest_stays(spark, odd_docs, no_docs):
     assert lines.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_with_changed_words_go_as_by_brute_force(spark):
+    rng = random.Random(9)
+    texts = [words(rng, n) for n in (5, 9, 10, 12, 30, 31, 90) for _ in range(4)]
+    for text in texts[:28]:
+        for _ in range(6):
+            parts = text.split(" ")
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(parts))
+                parts[at : at + rng.randint(0, 2)] = [words(rng, 1) for _ in range(rng.randint(0, 2))]
+            texts.append(" ".join(parts))
+            parts = text.split(" ")
+            for at in rng.sample(range(len(parts)), rng.randint(1, 3)):
+                parts[at] = "changed" + words(rng, 1)
+            texts.append(" ".join(parts))
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+
+    def near(a, b, most):
+        if abs(len(a) - len(b)) > most:
+            return False
+        if len(a) == len(b) and sum(x != y for x, y in zip(a, b)) <= most:
+            return True
+        gaps = [(i, n, m) for i in range(len(a) + 1) for n in range(most + 1) for m in range(most + 1)]
+        return any(a[:i] + a[i + n :] == b[:i] + b[i + m :] for i, n, m in gaps if i + n <= len(a) and i + m <= len(b))
+
+    split = [t.split(" ") for t in texts]
+    for changed in (1, 2):
+        gone = {
+            j
+            for j, b in enumerate(split)
+            if any(
+                a == b or len(texts[j]) >= 20 <= len(texts[i]) and near(a, b, min(changed, max(len(a), len(b)) // 5))
+                for i, a in enumerate(split[:j])
+            )
+        }
+        found = {r.doc_id for r in lines.drop_repeated_lines(docs, changed).where("text = ''").collect()}
+        # Besides, lines one character apart go.
+        assert gone <= found and len(found - gone) <= 3 and len(gone) > 60
+
+
 def test_deletion_variants_meet_exactly_where_lines_do():
     whole = lines.deletion_variants("abcd")
     assert whole[2] == lines.deletion_variants("acd")[0] and whole[2] == lines.deletion_variants("axcd")[2]
