@@ -13,6 +13,7 @@ import html
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,13 +31,23 @@ BLOCK_ELEMENTS = frozenset(
     select summary table tbody td tfoot th thead tr ul
     """.split()
 )
-# What these hold is never shown as text of the page.
-_UNSHOWN = "head|title|script|style|noscript|template|svg|math|iframe|object|textarea|canvas|audio|video"
+_ATTRIBUTES = r"[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*"
+_TAG = rf"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?/][^>]*>"
+# What these hold is never shown as text of the page.  It isn't read as markup, so
+# without an end tag they go on to the end of the page.
+_UNREAD = "title|script|style|noscript|iframe|textarea"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSHOWN})\b[^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|{_TAG}", re.DOTALL | re.IGNORECASE
 )
+# Not shown either, but read as markup.
+_UNSHOWN = frozenset("template svg math object canvas audio video".split())
+# Drawings and formulas have markup of their own, where every element may close
+# itself; elements of pages end them, except within these.
+_DRAWN = frozenset(["svg", "math"])
+_DRAWN_MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(script|style)\b{_ATTRIBUTES}(?<!/)>.*?</\1\s*>|{_TAG}", re.DOTALL | re.IGNORECASE
+)
+_HOLD_PAGE_ELEMENTS = frozenset("foreignobject desc title annotation-xml".split())
 _ENDED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_THEIR_LIKE = frozenset("li dd dt tr td th option".split())
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -58,6 +69,48 @@ class Block:
     linked: float
 
 
+def _end_of_unshown(source: str, name: str, at: int) -> int:
+    """Where an element of ``_UNSHOWN`` ends whose start tag ends at ``at``.
+    Without an end tag it ends with the element around it, a drawing or formula
+    also at the next block element, and a template with the page."""
+    drawn = name in _DRAWN
+    depth, holders = 1, 0
+    opened: Counter[str] = Counter()
+    for tag in (_DRAWN_MARKUP if drawn else _MARKUP).finditer(source, at):
+        _, closes, other, attributes = tag.groups()
+        other = other.lower() if other else ""
+        if drawn and not closes and attributes and attributes.endswith("/"):
+            continue
+        if other == name:
+            depth += -1 if closes else 1
+            if not depth:
+                return tag.end()
+        elif drawn and other in _HOLD_PAGE_ELEMENTS:
+            holders += -1 if closes else 1
+        elif other in BLOCK_ELEMENTS and name != "template":
+            if not opened[other] if closes else drawn and holders <= 0:
+                return tag.start()
+            opened[other] += -1 if closes else 1
+    return len(source)
+
+
+def _tags(source: str) -> Iterator[tuple[int, int, str | None, str, str | None]]:
+    """Begin, end, slash of an end tag, name and attributes of every tag.  What
+    isn't shown counts as part of its tag."""
+    at: int | None = 0
+    while at is not None:
+        begin_at, at = at, None
+        for tag in _MARKUP.finditer(source, begin_at):
+            begin, end = tag.span()
+            _, closes, name, attributes = tag.groups()
+            name = name.lower() if name else ""
+            if name in _UNSHOWN and not closes and not (name in _DRAWN and attributes.endswith("/")):
+                at = _end_of_unshown(source, name, end)
+                yield begin, at, closes, name, attributes
+                break
+            yield begin, end, closes, name, attributes
+
+
 def blocks(source: str | None) -> list[Block]:
     """The text blocks of a page in page order.  Character references are
     decoded and white space becomes single blanks; blocks without text are left
@@ -74,14 +127,11 @@ def blocks(source: str | None) -> list[Block]:
         if text:
             found.append(Block(path[-1][1], text, min(1.0, linked / len(text))))
 
-    for tag in _MARKUP.finditer(source):
-        begin, end = tag.span()
+    for begin, end, closes, name, attributes in _tags(source):
         if begin > at:
             parts.append(source[at:begin])
             linked += (begin - at) * in_link
         at = end
-        _, closes, name, attributes = tag.groups()
-        name = name.lower() if name else ""
         if name in BLOCK_ELEMENTS:
             if parts:
                 end_block()

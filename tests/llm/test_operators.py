@@ -256,6 +256,25 @@ def test_page_texts(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<head><meta charset=a><title>T</title><body><p>Story", ["Story"]),
+        ("<html><head><title>T</title><style>p {}</style><p>Story</p>", ["Story"]),
+        ("<div><svg class='a' /><p>Story</p></div>", ["Story"]),
+        ("<svg><style/><title>Logo</title><path d='m'/></svg><p>Story</p>", ["Story"]),
+        ("<svg><path d='m'><p>Story</p><svg><text>No</text></svg><p>More", ["Story", "More"]),
+        ("<svg><foreignObject><p>No</p></foreignObject></svg><p>Story", ["Story"]),
+        ("<div><video src=a><p>No video</p></div><p>Story", ["Story"]),
+        ("<p>Story<object><object>No</object><p>No</p></object> goes on", ["Story goes on"]),
+        ("<p>Story</p><template><p>No</p></div><p>No", ["Story"]),
+        ("<p>Story</p><textarea><p>No", ["Story"]),
+    ],
+)
+def test_unshown_elements_without_end_tags_leave_the_rest_of_the_page(page, texts):
+    assert [block.text for block in pages.blocks(page)] == texts
+
+
 def test_labeller_slopes_match_differences():
     numbers = np.random.default_rng(8)
     made = [numbers.normal(size=(n, pages.INPUTS)).astype(np.float32) for n in (3, 5)]
