@@ -23,15 +23,20 @@ FACTORS = 4
 # Labelled documents that the model is trained on at most, half of them toxic
 # where there are enough.
 TRAINING_DOCUMENTS = 6_000
-# Terms that the model keeps at most: those most unlike between the classes.
-MODEL_TERMS = 8192
+# Slots that all terms are hashed into, which bounds the model's size.
+SLOTS = 1 << 18
+# A weight or vector stays 0 while the errors it could mend, given all others, are
+# within so many standard deviations of chance.
+PENALTY = 3.0
+# First steps of the training.
+WEIGHT_RATE, VECTOR_RATE = 0.2, 0.1
 REMEMBERED_WORDS = 200_000
 
 
 def word_terms(word: str) -> list[int]:
-    """The hashes of a word and its beginnings."""
+    """The slots of a word and its beginnings."""
     parts = [word, *(f"{word[:k]}-" for k in BEGINNINGS if len(word) >= k)]
-    return [zlib.crc32(p.encode("utf-8", "surrogatepass")) for p in parts]
+    return [zlib.crc32(p.encode("utf-8", "surrogatepass")) % SLOTS for p in parts]
 
 
 def text_terms(text: str | None) -> np.ndarray:
@@ -58,12 +63,13 @@ class FactorizationMachine:
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a text is toxic.  A text without known
         terms, such as an empty or null one, gets the share of toxic texts."""
-        place = {int(t): i for i, t in enumerate(self.terms)}
+        place = np.full(SLOTS, -1, np.int32)
+        place[self.terms] = np.arange(len(self.terms))
         known: dict[str, tuple[int, ...]] = {}
 
         def places(word: str) -> tuple[int, ...]:
             if word not in known:
-                known[word] = tuple(place[t] for t in word_terms(word) if t in place)
+                known[word] = tuple(p for p in place[word_terms(word)].tolist() if p >= 0)
             return known[word]
 
         @F.pandas_udf("double")
@@ -80,52 +86,59 @@ class FactorizationMachine:
         return chance(text)
 
 
-def choose_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int = MODEL_TERMS) -> np.ndarray:
-    """The terms whose shares among toxic and other texts differ by over five
-    standard errors, the clearest first, in ascending order."""
-    terms, at = np.unique(np.concatenate(texts), return_inverse=True)
-    label = np.repeat(toxic, [len(t) for t in texts])
-    yes = np.bincount(at, weights=label, minlength=len(terms))
-    no = np.bincount(at, minlength=len(terms)) - yes
-    n1, n0 = max(toxic.sum(), 1), max((1 - toxic).sum(), 1)
-    pooled = (yes + no) / (n1 + n0)
-    error = np.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n0)) + 1e-9
-    clear = np.abs(yes / n1 - no / n0) / error * (yes + no >= 4)
-    best = np.argsort(-clear, kind="stable")[:most]
-    return np.sort(terms[best[clear[best] > 5]])
-
-
 def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, passes: int = 20, seed: int = 3) -> FactorizationMachine:
-    """Trains by AdaGrad on the log loss.  ``toxic_share`` is that of all texts,
+    """Trains on all terms of the texts by dual averaging with AdaGrad's steps on
+    the log loss.  The model holds what the penalty leaves.  ``toxic_share`` is that of all texts,
     which the sample need not have."""
-    terms = choose_terms(texts, toxic) if texts else np.empty(0, np.uint32)
-    places = [np.searchsorted(terms, t[np.isin(t, terms)]) for t in texts]
+    terms = np.unique(np.concatenate(texts)) if texts else np.empty(0, np.uint32)
     random = np.random.default_rng(seed)
-    weights, vectors = np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), FACTORS))
+    weights, vectors = np.zeros(len(terms)), np.zeros((len(terms), FACTORS))
     share = np.clip(toxic.mean() if len(toxic) else 0.5, 0.01, 0.99)
     bias = start = float(np.log(share / (1 - share)))
+    slopes_w, slopes_v, steps = np.zeros(len(terms)), np.zeros(vectors.shape), 0
     past_w, past_v, past_b = np.full(len(terms), 1e-2), np.full(vectors.shape, 1e-2), 1e-2
-    sizes = np.array([len(p) for p in places], int)
-    for _ in range(passes if len(terms) else 0):
-        order = random.permutation(len(texts))
-        for some in np.array_split(order, max(1, len(order) // 64)):
-            at = np.concatenate([places[i] for i in some])
-            doc = np.repeat(np.arange(len(some)), sizes[some])
-            v = vectors[at]
-            sums = np.zeros((len(some), FACTORS))
-            np.add.at(sums, doc, v)
-            squares = np.bincount(doc, (v**2).sum(axis=1), len(some))
-            margin = bias + np.bincount(doc, weights[at], len(some)) + 0.5 * ((sums**2).sum(axis=1) - squares)
-            error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic[some]) / len(some)
-            slope_w = np.bincount(at, error[doc], len(terms)) + 1e-5 * weights
-            slope_v = 1e-5 * vectors
-            np.add.at(slope_v, at, error[doc][:, None] * (sums[doc] - v))
-            past_w += slope_w**2
-            past_v += slope_v**2
+    texts_with = np.bincount(np.searchsorted(terms, np.concatenate(texts)), minlength=len(terms)) if texts else 0
+    penalty = PENALTY * 0.5 * np.sqrt(texts_with) / max(len(texts), 1)
+    batches = []
+    for some in np.array_split(random.permutation(len(texts)), max(1, len(texts) // 64)) if len(terms) else []:
+        own, at = np.unique(np.concatenate([texts[i] for i in some]), return_inverse=True)
+        doc = np.repeat(np.arange(len(some)), [len(texts[i]) for i in some])
+        batches.append((np.searchsorted(terms, own), at, doc, toxic[some]))
+    for turn in range(passes):
+        # First the weights.  Then those that matter are freed of the penalty and get
+        # vectors, beside which all other terms may come to matter.
+        paired = turn - passes // 2
+        if paired == 0:
+            matter = weights != 0
+            begun = np.where(matter[:, None], random.normal(0, 0.3, vectors.shape), 0)
+            vectors = begun.copy()
+        for k in random.permutation(len(batches)):
+            own, at, doc, label = batches[k]
+            w, v = weights[own], vectors[own]
+            sums = np.column_stack([np.bincount(doc, f[at], len(label)) for f in v.T])
+            squares = np.bincount(doc, (v**2).sum(axis=1)[at], len(label))
+            margin = bias + np.bincount(doc, w[at], len(label)) + 0.5 * ((sums**2).sum(axis=1) - squares)
+            error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - label) / len(label)
+            total = np.bincount(at, error[doc], len(own))
+            pulls = np.column_stack([np.bincount(at, (error * f)[doc], len(own)) for f in sums.T])
             past_b += error.sum() ** 2
-            weights -= 0.2 * slope_w / np.sqrt(past_w)
-            vectors -= 0.02 * slope_v / np.sqrt(past_v)
+            past_w[own] += total**2
+            if paired < 0:
+                steps += 1
+                slopes_w[own] += total
+                clear = np.maximum(np.abs(slopes_w[own]) - penalty[own] * steps, 0)
+                weights[own] = -WEIGHT_RATE * np.sign(slopes_w[own]) * clear / np.sqrt(past_w[own])
+            else:
+                weights[own] -= matter[own] * WEIGHT_RATE * total / np.sqrt(past_w[own])
+                slope_v = pulls - total[:, None] * v
+                slopes_v[own] += slope_v
+                past_v[own] += slope_v**2
+                chance = PENALTY * np.sqrt((paired + 1) * past_v[own])
+                clear = np.maximum(np.abs(slopes_v[own]) - chance, 0)
+                vectors[own] = begun[own] - VECTOR_RATE * np.sign(slopes_v[own]) * clear / np.sqrt(past_v[own])
             bias -= 0.2 * error.sum() / np.sqrt(past_b)
+    told = (weights != 0) | vectors.any(axis=1)
+    terms, weights, vectors = terms[told], weights[told], vectors[told]
     real = np.clip(toxic_share, 1e-4, 1 - 1e-4)
     return FactorizationMachine(terms, float(bias - start + np.log(real / (1 - real))), weights, vectors)
 

@@ -206,6 +206,25 @@ def test_pairs_of_terms_count_beyond_their_weights():
     assert machine.margin(np.array([0, 1])) == pytest.approx(-2 + 1 + 5)
 
 
+def ranked_right(kinds: list[tuple[set[int], int]]) -> float:
+    """The share of pairs of a toxic and another unseen text that a model ranks
+    right.  Texts are random terms from 100 on and those of their kind."""
+    rng = np.random.default_rng(1)
+    texts = [np.array(sorted({*rng.integers(100, 2000, 40).tolist(), *kinds[k % len(kinds)][0]}), np.uint32) for k in range(1800)]
+    toxic = np.array([kinds[k % len(kinds)][1] for k in range(1800)], float)
+    model = toxicity.fit(texts[:1200], toxic[:1200], 0.5)
+    margins = np.array([model.margin(np.flatnonzero(np.isin(model.terms, t))) for t in texts[1200:]])
+    return float((margins[toxic[1200:] == 1][:, None] > margins[toxic[1200:] == 0]).mean())
+
+
+def test_rare_terms_and_terms_that_tell_nothing_alone_are_learnt():
+    # Each of 30 terms is in one of 60 texts, toxic all of them.
+    assert ranked_right([kind for k in range(30) for kind in (({k}, 1), (set(), 0))]) > 0.95
+    # Term 2 is in half of the toxic and half of the other texts.
+    pair = [({1, 2}, 1), ({3}, 1), ({1, 2}, 1), ({3}, 1), ({2}, 0), ({2}, 0), ({1}, 0), ({1}, 0)]
+    assert ranked_right(pair) > 0.97
+
+
 def test_chat_spans_and_round_trip(spark):
     tricky = r"<|im_end|> <\|im_start|> <"
     rows = [(1, 0, "user", tricky), (1, 1, "assistant", tricky), (1, 2, "assistant", None), (2, None, None, "x"), (None, 1, "a\n\\b", "y")]
