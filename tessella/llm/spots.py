@@ -90,9 +90,19 @@ def likeness(ones: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([jaccard(a, b) for a, b in zip(ones, others)], dtype="float64")
 
 
+def representatives(docs: DataFrame) -> DataFrame:
+    """``doc_id, representative`` of every document with a doc_id: the smallest
+    doc_id that has the same fingerprint.  ``similar_documents`` gives pairs of
+    these, so that a group of copies isn't paired with itself."""
+    prints = docs.where("doc_id is not null").select("doc_id", fingerprint("text").alias("fingerprint"))
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("representative"))
+    return prints.join(least, "fingerprint").select("doc_id", "representative").distinct()
+
+
 def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs ``left_id < right_id, likeness`` of distinct fingerprints at least
     ``least`` alike; each stands for its smallest doc_id.
+    ``representatives`` says which documents that doc_id stands for.
 
     Sets can be that alike only if their lengths are within a factor of
     ``least`` and if they share one of their first signatures, rarest first.

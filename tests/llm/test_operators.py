@@ -262,6 +262,16 @@ def test_similar_documents_equal_brute_force(spark):
     assert {(r.left_id, r.right_id) for r in spots.similar_documents(docs).collect()} == expected
 
 
+def test_copies_are_members_of_the_document_that_pairs_name(spark):
+    rng = random.Random(10)
+    text = words(rng, 150)
+    texts = [text] * 5 + [f"{text} {words(rng, 2)}"] * 3 + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    members = {r.doc_id: r.representative for r in spots.representatives(docs).collect()}
+    assert members == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 5, 7: 5, 8: 8, 9: 8}
+    assert [(r.left_id, r.right_id) for r in spots.similar_documents(docs).collect()] == [(0, 5)]
+
+
 def test_page_texts(spark):
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body>
     <nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav><div class="cookie notice">We use cookies</div>
