@@ -164,18 +164,26 @@ def _votes(texts: pd.Series) -> pd.Series:
     return texts.map(votes)
 
 
+def sample_texts(docs: DataFrame, most: int) -> DataFrame:
+    """The ``text`` of up to ``most`` distinct texts, those with the smallest
+    hashes, so that copies count once."""
+    hashed = docs.select(F.xxhash64("text").alias("h"), "text")
+    last = hashed.select("h").distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    return hashed.where(F.col("h") <= F.lit(last)).groupBy("h").agg(F.first("text").alias("text")).orderBy("h")
+
+
 def train(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Scorer | None:
     """A scorer for ``docs``; None for an empty table.
 
     The votes of all documents count.  The linear scorer is fitted on the
-    ``sample`` documents with the smallest text hashes.
+    ``sample`` distinct texts with the smallest hashes.
     """
     # At most 3^8 vote patterns.
     counted = docs.select(_votes("text").alias("votes")).groupBy("votes").count().collect()
     if not counted:
         return None
     model = estimate_votes({r["votes"]: r["count"] for r in counted})
-    rows = docs.select(F.xxhash64("text").alias("h"), "text").orderBy("h").limit(sample)
+    rows = sample_texts(docs, sample)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

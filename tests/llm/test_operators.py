@@ -189,6 +189,14 @@ def test_quality_finds_each_fault_without_labels(spark, odd_docs, no_docs):
     assert quality.score_documents(no_docs).count() == 0 and quality.keep_good(no_docs).count() == 0
 
 
+def test_copies_count_once_in_the_quality_sample(spark):
+    texts = [f"copied {k}" for k in range(5)] * 100 + [f"own {k}" for k in range(20)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r.text for r in quality.sample_texts(docs, 15).collect()]
+    assert len(found) == len(set(found)) == 15
+    assert quality.sample_texts(docs, 100).count() == 25
+
+
 def test_toxicity_on_texts_it_never_saw(spark, odd_docs, no_docs):
     rng = random.Random(5)
     texts = [(i, words(rng, 60) + (" vrakko" + rng.choice(["n", "st"]) if i % 5 == 0 else "")) for i in range(600)]
