@@ -13,7 +13,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bpe, chat, lines, nearest, packing, pages, quality, simhash, spots, toxicity
+from tessella.llm import (
+    bpe,
+    chat,
+    language,
+    lines,
+    nearest,
+    packing,
+    pages,
+    phrases,
+    quality,
+    simhash,
+    spots,
+    toxicity,
+    whitening,
+)
 from tessella.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -144,3 +158,30 @@ def fingerprint_likeness(texts: DataFrame) -> DataFrame:
         spots.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         spots.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def scored_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of every document by a language model that never saw a
+    fixed tenth of the doc_ids."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = language.learn(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's places on the first whitened axes."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
