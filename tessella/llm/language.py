@@ -42,8 +42,10 @@ _LEVELS = STEP ** np.arange(128)
 PROBES = 8
 # Runs in one part of the filter, about.
 PART_RUNS = 500_000
-# Most of the filter that is broadcast at once; a larger one goes round in pieces.
-BROADCAST_BYTES = 128 << 20
+# The filter passes through the driver in pieces of so many bytes.
+PIECE_BYTES = 16 << 20
+# Most of the filter that workers hold at once; a larger one is taken over the texts in turns.
+BROADCAST_BYTES = 160 << 20
 # Words whose exact counts are broadcast, at most; the counts of others are joined.
 COMMON_WORDS = 500_000
 # The share of a word's probability that a known history decides; the rest is
@@ -161,17 +163,20 @@ class FilterPiece:
 
 
 def _find_levels(
-    texts: pd.Series, known: pd.Series, piece: FilterPiece, order: int
+    texts: pd.Series, known: pd.Series, pieces: list, order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
     """For each slice of ``texts``: each text's words as numbers and, for each
-    length of run and word, the level that ``piece`` or the pieces before it know.
+    length of run and word, the level that the broadcast ``pieces`` or those before them know.
     Both begin with the end before the text.  Also the hash of each number's word."""
     for some in text_slices(texts):
         numbers, ends, hashes = _join_texts(texts.iloc[some])
         rows = np.zeros((order, len(numbers)), np.uint8)
         for row, (runs, within) in zip(rows, _runs(numbers, ends, hashes, order)):
             distinct, places = np.unique(runs, return_inverse=True)
-            row[:] = np.where(within, piece.levels(distinct)[places], 0)
+            levels = np.zeros(len(distinct), np.uint8)
+            for piece in pieces:
+                levels |= piece.value.levels(distinct)
+            row[:] = np.where(within, levels[places], 0)
         own_numbers, own_levels = [], []
         for begin, end, before in zip(ends[:-1], ends[1:], known.iloc[some]):
             own = rows[:, begin : end + 1].copy()
@@ -184,12 +189,12 @@ def _find_levels(
         yield hashes, own_numbers, own_levels
 
 
-def _levels_udf(shared, order: int):
-    """The levels known from a broadcast piece and those before it, as bytes."""
+def _levels_udf(pieces: list, order: int):
+    """The levels known from broadcast pieces and those before them, as bytes."""
 
     @F.pandas_udf("binary")
     def levels(texts: pd.Series, known: pd.Series) -> pd.Series:
-        found = (own for _, _, rows in _find_levels(texts, known, shared.value, order) for own in rows)
+        found = (own for _, _, rows in _find_levels(texts, known, pieces, order) for own in rows)
         return pd.Series([own.tobytes() for own in found], dtype=object)
 
     return levels
@@ -212,7 +217,7 @@ class LanguageModel:
         """What counts are divided by in a single word's probability."""
         return self.tokens + UNSEEN * (self.distinct + 1)
 
-    def pieces(self, most: int = BROADCAST_BYTES) -> Iterator[FilterPiece]:
+    def pieces(self, most: int = PIECE_BYTES) -> Iterator[FilterPiece]:
         """The filter in pieces of at most ``most`` bytes (or one part)."""
         sizes = np.zeros(self.parts, np.int64)
         for row in self.filter.select("part", F.octet_length("bits").alias("size")).collect():
@@ -248,8 +253,8 @@ class LanguageModel:
         texts are scored whole, repeated rows each get the same scores, and an
         empty table gives no rows.  Columns of ``docs`` with these names are replaced.
 
-        The filter's pieces of at most ``most`` bytes are taken over the texts one by
-        one, so for a filter of many pieces the work grows with their number.
+        Workers hold ``most`` bytes of the filter at once.  A larger one is taken over
+        the texts in several turns, so the work then grows with its size too.
         """
         spark = docs.sparkSession
         results = ("n_tokens", "n_known", "base_score", "score")
@@ -259,14 +264,13 @@ class LanguageModel:
         docs = docs.select(*[f"`{c}`" for c in kept], F.col(text)).withColumns(
             {row: F.monotonically_increasing_id(), known: F.lit(None).cast("binary")}
         )
-        pieces = self.pieces(most)
-        piece = next(pieces)
-        for later in pieces:
-            levels = _levels_udf(spark.sparkContext.broadcast(piece), self.order)
-            docs = cut_lineage(docs.withColumn(known, levels(text, known)))
-            piece = later
+        pieces = [spark.sparkContext.broadcast(piece) for piece in self.pieces(min(most, PIECE_BYTES))]
+        turn = max(1, most // PIECE_BYTES)
+        while len(pieces) > turn:
+            docs = cut_lineage(docs.withColumn(known, _levels_udf(pieces[:turn], self.order)(text, known)))
+            pieces = pieces[turn:]
         least, words, counts = self.common_words()
-        measure = self._measure_udf(spark.sparkContext.broadcast(piece), spark.sparkContext.broadcast((words, counts)))
+        measure = self._measure_udf(pieces, spark.sparkContext.broadcast((words, counts)))
         scored = cut_lineage(docs.withColumn(found, measure(text, known)).drop(text, known))
 
         def of(name: str) -> Column:
@@ -286,7 +290,7 @@ class LanguageModel:
             of("score").alias("score"),
         )
 
-    def _measure_udf(self, last_piece, common):
+    def _measure_udf(self, last_pieces: list, common):
         order, weight = self.order, self.weight
         by_level = _count_of_levels()
 
@@ -303,7 +307,7 @@ class LanguageModel:
         def measure(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
             words, counts = common.value
             rows = []
-            for hashes, numbers, levels in _find_levels(texts, known, last_piece.value, order):
+            for hashes, numbers, levels in _find_levels(texts, known, last_pieces, order):
                 hashes = hashes.view(np.int64)
                 places = np.searchsorted(words[:-1], hashes)
                 is_common = words[places] == hashes if len(words) else np.zeros(len(hashes), bool)

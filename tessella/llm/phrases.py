@@ -5,8 +5,9 @@ columns, padded where its phrase can't go on.  Every shorter phrase is a prefix
 of such windows, so one rollup over the columns counts all lengths at once, down
 to the single words and the number of all words.
 
-A phrase that occurs ``least`` times is made of pairs that do, so a window ends
-before the first pair that doesn't.  That spares most windows and no count.
+A phrase that occurs ``least`` times is made of words and pairs that do, so a
+window ends before the first pair that doesn't.  That spares most windows and no
+count.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from tessella.llm.counting import (
     PACKED_COUNTS,
     follow,
     merged_counts,
+    mix,
     number_words,
     packed_counts,
     place,
     text_slices,
 )
-from tessella.session import cut_lineage
+from tessella.session import cut_lineage, sized_broadcast
 
 LONGEST = 5
 LEAST = 100
@@ -39,9 +41,9 @@ NO_LANGUAGE = "und"
 STOPS = b".,;:!?\n\x0b\x0c\r"
 _STOP = b"."
 _ONE_STOP = bytes(ord(_STOP) if byte in STOPS else byte for byte in range(256))
-# Bits that say which pairs may be frequent: a fixed 16 MB however many there are.
-# Where more pairs share a bit, windows are longer than need be; counts stay exact.
-PAIR_BITS = 2**27
+# Bits that say which words and pairs may be frequent: a fixed 16 MB however many
+# there are.  Where more share a bit, more windows are counted; counts stay exact.
+FILTER_BITS = 2**27
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 
@@ -58,10 +60,12 @@ class Words:
     language: str
     numbers: np.ndarray
     distinct: np.ndarray
+    single: np.ndarray
+    """A hash of each word and the language."""
     pairs: np.ndarray
-    """A hash for each word but the last, of the word, the next one and the language."""
+    """A hash of each word but the last, the next one and the language."""
     together: np.ndarray
-    """Whether both are words."""
+    """Whether both of a pair are words."""
 
 
 def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
@@ -72,21 +76,23 @@ def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
                 numbers, distinct, hashes = number_words([_STOP, *split_words(texts.iloc[some])])
                 hashes = (hashes + seed)[numbers]
                 together = (numbers[:-1] > 0) & (numbers[1:] > 0)
-                yield Words(language, numbers, distinct, follow(hashes[:-1], hashes[1:]), together)
+                yield Words(language, numbers, distinct, mix(hashes), follow(hashes[:-1], hashes[1:]), together)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each pair of neighbours that occurs ``least`` times in its language."""
+def find_frequent(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit for each word and each pair of neighbours that occurs ``least`` times
+    in its language."""
     spark = texts.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in _read_words(batches):
-            yield packed_counts(words.pairs[words.together], parts)
+            single = words.single[words.numbers > 0]
+            yield packed_counts(np.append(words.pairs[words.together], single), parts)
 
     def frequent(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = merged_counts(rows)
-        bits = np.unique(_pair_bit(rows["part"].iloc[0], keys[counts >= least]))
+        bits = np.unique(_bit(rows["part"].iloc[0], keys[counts >= least]))
         byte, begins = np.unique(bits >> 3, return_index=True)
         values = np.bitwise_or.reduceat(np.uint8(1) << (bits & 7).astype(np.uint8), begins) if len(bits) else bits
         return pd.DataFrame({"byte": byte, "bits": values})
@@ -94,34 +100,38 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     counted = texts.mapInPandas(count, PACKED_COUNTS).groupBy("part").applyInPandas(frequent, "byte long, bits int")
     # At most one row for each byte of a fixed number.
     found = counted.groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas()
-    filled = np.zeros(PAIR_BITS // 8, np.uint8)
+    filled = np.zeros(FILTER_BITS // 8, np.uint8)
     filled[found["byte"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
     return filled
 
 
-def _pair_bit(part: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
-    """The bit of pairs with these 32-bit keys in a part of the hash space."""
-    return (keys.astype(np.int64) * 31 + np.asarray(part, np.int64) * 0x9E3779B1) % PAIR_BITS
+def _bit(part: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
+    """The bit of words and pairs with these 32-bit keys in a part of the hash space."""
+    return (keys.astype(np.int64) * 31 + np.asarray(part, np.int64) * 0x9E3779B1) % FILTER_BITS
 
 
-def count_windows(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
+def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``lang``, the five ``WORDS`` and how often this window occurs; words after
-    its end are empty."""
+    its end are empty, and windows that begin with a rare word are all counted as an empty one."""
     spark = texts.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    shared = spark.sparkContext.broadcast(pairs)
+    shared = spark.sparkContext.broadcast(frequent)
+
+    def is_frequent(hashes: np.ndarray) -> np.ndarray:
+        bits = _bit(*place(hashes, parts))
+        return (shared.value[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in _read_words(batches):
-            numbers, bits = words.numbers, _pair_bit(*place(words.pairs, parts))
-            is_frequent = (shared.value[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1
-            goes_on = np.append(words.together & is_frequent, np.zeros(LONGEST, bool))
+            numbers = words.numbers
+            goes_on = np.append(words.together & is_frequent(words.pairs), np.zeros(LONGEST, bool))
             columns, reaches = [numbers], np.ones(len(numbers), bool)
             padded = np.append(numbers, np.zeros(LONGEST, np.int64))
             for k in range(1, LONGEST):
                 reaches = reaches & goes_on[k - 1 : k - 1 + len(numbers)]
                 columns.append(np.where(reaches, padded[k : k + len(numbers)], 0))
-            yield _distinct_windows(words, columns)
+            columns[0] = np.where(is_frequent(words.single), numbers, 0)
+            yield _distinct_windows(words, [column[numbers > 0] for column in columns])
 
     schema = ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"])
     return texts.mapInPandas(windows, schema).groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
@@ -129,11 +139,10 @@ def count_windows(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
 
 def _distinct_windows(words: Words, columns: list[np.ndarray]) -> pd.DataFrame:
     """Every window once, with its count; the columns hold numbers of words."""
-    starts = columns[0] > 0
-    alone = starts & (columns[1] == 0)
+    alone = (columns[0] == 0) | (columns[1] == 0)
     counts = np.bincount(columns[0][alone], minlength=len(words.distinct))
     single = np.flatnonzero(counts)
-    longer = np.stack(columns)[:, starts & ~alone]
+    longer = np.stack(columns)[:, ~alone]
     longer = longer[:, np.lexsort(longer[::-1])]
     begins = np.flatnonzero(np.append(True, (longer[:, 1:] != longer[:, :-1]).any(axis=0))[: longer.shape[1]])
     texts = np.array([word.decode("utf-8", "surrogatepass") for word in words.distinct], object)
@@ -148,7 +157,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     ``least`` times, and each language's number of words (size 0)."""
     language = F.coalesce(F.col("lang"), F.lit(NO_LANGUAGE))
     texts = docs.where("text is not null").select(language.alias("lang"), "text")
-    windows = count_windows(texts, frequent_pairs(texts, least))
+    windows = count_windows(texts, find_frequent(texts, least))
     counted = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping("lang").alias("all_languages"))
     # Columns rolled up are null, those after a window's end are empty.
     is_whole = F.coalesce(F.least(*[F.length(w) for w in WORDS]), F.lit(1)) > 0
@@ -200,7 +209,7 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST, share: i
     scored = (
         cuts.join(known.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"])
         .join(known.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
-        .join(totals, "lang")
+        .join(sized_broadcast(totals), "lang")
         .withColumn("over", _times(F.col("a") * 1000, F.col("n")))
         .withColumn("under", _times(F.col("l"), F.col("r")))
         .withColumn("score", F.expr("over div under"))

@@ -68,8 +68,8 @@ def test_text_scores_equal_brute_force(docs, monkeypatch, order):
     model = language.learn(training, order=order)
     assert (model.tokens, model.distinct) == (total, distinct)
     texts = {r.doc_id: r.text for r in docs.collect()}
-    # A small limit sends the filter round in many pieces.
-    scored = model.score(docs, most=500).collect()
+    # A small limit takes the filter over the texts in many turns.
+    scored = model.score(docs, most=5000).collect()
     assert len(scored) == docs.count()
     assert scored[0].row is None or scored[0].row == "clash"
     differences = []
