@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessella.llm.counting import text_slices
 from tessella.llm.words import word_encoder
 
 
@@ -46,5 +47,20 @@ def decode(ids: Column, tokenizer: str) -> Column:
     return text(ids)
 
 
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """``encode``'s ids and the text that ``decode`` makes of them, as a struct
+    ``ids, text``.  One worker does both, a few texts at a time."""
+
+    @F.pandas_udf("ids binary, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = word_encoder(tokenizer)
+        for texts in batches:
+            for some in text_slices(texts):
+                ids = encoder.encode(texts.iloc[some].tolist())
+                yield pd.DataFrame({"ids": ids, "text": map(encoder.decode, ids)}, dtype=object)
+
+    return both(text)
+
+
 def count_ids(ids: Column) -> Column:
     return F.octet_length(ids).cast("long") / 4

@@ -66,14 +66,12 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
-    tokenizer = read_tokenizer()
-    docs = read_table(spark, tables, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return encoded.select(
+    both = bpe.encode_and_decode(F.col("text"), read_tokenizer())
+    return read_table(spark, tables, "documents").select("doc_id", both.alias("coded")).select(
         "doc_id",
-        F.floor(bpe.count_ids(F.col("ids"))).alias("n_tokens"),
-        _sha256(F.col("ids")).alias("ids_sha256"),
-        _sha256(bpe.decode(F.col("ids"), tokenizer)).alias("decoded_sha256"),
+        F.floor(bpe.count_ids(F.col("coded.ids"))).alias("n_tokens"),
+        _sha256(F.col("coded.ids")).alias("ids_sha256"),
+        _sha256(F.col("coded.text")).alias("decoded_sha256"),
     )
 
 
@@ -138,28 +136,6 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def fingerprint_likeness(texts: DataFrame) -> DataFrame:
-    """Fingerprints of ``texts(doc_id, text, edited, following)`` and how like
-    the text's is to those of its edited version and of the document after it."""
-    prints = texts.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        _sha256(F.col("edited")).alias("edited_sha256"),
-        spots.fingerprint("text").alias("fingerprint"),
-        spots.fingerprint("edited").alias("edited_fingerprint"),
-        spots.fingerprint("following").alias("next_fingerprint"),
-    )
-    return prints.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        spots.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        spots.likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
-
-
 def scored_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The probability of every document by a language model that never saw a
     fixed tenth of the doc_ids."""

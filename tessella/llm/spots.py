@@ -9,6 +9,8 @@ are as like as these sets' Jaccard index.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import compress
 from operator import not_
 
@@ -30,6 +32,10 @@ ANCHORS = frozenset(
 )
 CHAIN_WORDS = 2
 GAP = 4
+COMPARED = (
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "near_edited double, near_next double"
+)
 _WORDS = re.compile(r"\w+")
 
 
@@ -63,10 +69,15 @@ def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int =
     return np.array(sorted(found), np.uint32)
 
 
+def fingerprint_of(text: str | None) -> str:
+    """A text's signatures as eight hex digits each, in ascending order."""
+    return signatures(text).astype(">u4").tobytes().hex()
+
+
 @F.pandas_udf(StringType())
 def fingerprint(texts: pd.Series) -> pd.Series:
-    """A text's signatures as eight hex digits each, in ascending order."""
-    return texts.map(lambda text: signatures(text).astype(">u4").tobytes().hex())
+    """``fingerprint_of`` each text."""
+    return texts.map(fingerprint_of)
 
 
 def jaccard(one: str, other: str, least: float = 0.0) -> float:
@@ -84,6 +95,56 @@ def jaccard(one: str, other: str, least: float = 0.0) -> float:
     return found if found >= least else 0.0
 
 
+def compare_with_next(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """Each document's fingerprint against that of the next one by doc_id (after
+    the last: the first) and of ``edit(text, next text)``, to see what a
+    likeness means in a corpus: edited copies should be near, neighbours far.
+
+    Gives ``COMPARED``.  Every text is fingerprinted once, and once edited.  Null
+    texts count as empty ones, repeated doc_ids follow each other in any order,
+    and a table of one document compares it with itself.
+
+    The documents are dealt into ranges of doc_ids.  The first document of each
+    range also goes, as a guest, to the range before it, which ends with it.
+    """
+    spark = docs.sparkSession
+    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    shares = F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], F.lit(100_000))
+    least, found = docs.agg(F.min("doc_id"), shares).head()
+    if least is None:
+        return spark.createDataFrame([], COMPARED)
+    # Each range begins with its cut.
+    cuts = sorted({least, *found})
+    place = sum((F.col("doc_id") >= cut).cast("int") for cut in cuts) - 1
+    before = F.when(F.col("place") > 0, F.col("place") - 1).otherwise(len(cuts) - 1)
+    own = F.struct(F.col("place").alias("place"), F.lit(0).alias("guest"))
+    guest = F.struct(before.cast("int").alias("place"), F.lit(1).alias("guest"))
+    seats = F.explode(F.when(F.col("doc_id").isin(cuts), F.array(own, guest)).otherwise(F.array(own)))
+    dealt = docs.withColumn("place", place).withColumn("seat", seats).select("doc_id", "text", "seat.*")
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = known = None
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples(index=False):
+                found = fingerprint_of(row.text)
+                if held is not None and held.place == row.place:
+                    text = edit(held.text, row.text)
+                    edited = fingerprint_of(text)
+                    digest = sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+                    likenesses = jaccard(known, edited), jaccard(known, found)
+                    rows.append((held.doc_id, len(held.text), digest, known, edited, *likenesses))
+                held, known = (None, None) if row.guest else (row, found)
+            yield pd.DataFrame(rows, columns=[name.split()[0] for name in COMPARED.split(", ")])
+
+    return (
+        dealt.repartitionByRange(len(cuts), "place")
+        .sortWithinPartitions("place", "guest", "doc_id")
+        .mapInPandas(follow, COMPARED)
+    )
+
+
 @F.pandas_udf(DoubleType())
 def likeness(ones: pd.Series, others: pd.Series) -> pd.Series:
     """``jaccard`` of two columns of fingerprints."""

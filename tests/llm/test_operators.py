@@ -46,6 +46,11 @@ def test_ids_and_texts_equal_the_tokenizers(odd_docs, no_docs):
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         assert row.back == plain.decode(ids, skip_special_tokens=False)
     assert no_docs.select(bpe.encode(F.col("text"), definition)).count() == 0
+    both = coded.select("ids", "text", bpe.encode_and_decode(F.col("text"), definition).alias("both"))
+    assert all(r.both.ids == r.ids for r in both.collect())
+    assert both.select("both.text", "ids").exceptAll(
+        coded.select(bpe.decode(F.col("ids"), definition).alias("text"), "ids")
+    ).isEmpty()
 
 
 def test_pieces_are_powers_of_two_and_hold_every_id_once(odd_docs, no_docs):
@@ -260,6 +265,22 @@ def test_fingerprints_follow_edits(spark, odd_docs):
     assert odd_docs.select(spots.fingerprint("text")).count() == 10
 
 
+def test_each_document_is_compared_with_the_next_and_its_edited_text(spark):
+    rng = random.Random(8)
+    texts = {3 * i: rng.choice([None, "", words(rng, rng.randrange(1, 60))]) for i in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r for r in spots.compare_with_next(docs, lambda own, other: own[5:] + other[:9]).collect()}
+    assert sorted(found) == sorted(texts)
+    for doc_id, row in found.items():
+        own, other = texts[doc_id] or "", texts[(doc_id + 3) % 360] or ""
+        prints = [spots.fingerprint_of(t) for t in (own, own[5:] + other[:9], other)]
+        assert [row.fingerprint, row.edited_fingerprint] == prints[:2] and row.n_chars == len(own)
+        assert row.near_edited == spots.jaccard(*prints[:2]) and row.near_next == spots.jaccard(prints[0], prints[2])
+    alone = spots.compare_with_next(docs.where("doc_id = 0"), lambda own, other: own + other).collect()
+    assert len(alone) == 1 and alone[0].near_next == 1
+    assert spots.compare_with_next(docs.where("false"), lambda own, other: own).count() == 0
+
+
 def test_similar_documents_equal_brute_force(spark):
     rng = random.Random(7)
     texts = [words(rng, 150) for _ in range(15)]
