@@ -16,8 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.operators import corpus, featurize, selection
-from tessella.plans import evaluation, fitting, jobs, models, requests, search, snapshots, tuning
+from tessella.operators import copies, corpus, featurize, selection
+from tessella.plans import evaluation, fitting, jobs, models, multiclass, requests, search, snapshots, tuning
 from tessella.session import work_path
 from tessella.sources.listing import CORPORA_PREFIX
 from tessella.sources.tables import read_table
@@ -102,6 +102,15 @@ def assign_folds(
     return selection.assign_folds(_listing(spark, base), corpus_root, n, train, test, k)
 
 
+def sample_per_class(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
+    """A repeatable random sample of up to ``n`` files from each class."""
+    return selection.sample_per_class(_listing(spark, base), n)
+
+
+def duplicate_content_report(spark: SparkSession, base: str) -> DataFrame:
+    return copies.duplicate_content_report(_listing(spark, base))
+
+
 # Search runs
 
 
@@ -292,6 +301,31 @@ def train_job_resume(spark: SparkSession, base: str, first_runs: int = 3) -> Dat
     )
 
 
+def train_multiclass_job(spark: SparkSession, base: str) -> DataFrame:
+    state = _state_dir(spark, "train-multiclass", base)
+    return multiclass.train_multiclass_job(
+        read_table(spark, base, "search_runs"), _listing(spark, base), state,
+        model_store=posixpath.join(state, "models"),
+    )
+
+
+def train_predict_job(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
+    """Train every accepted run and score ``n`` images per class that it never saw."""
+    state = _state_dir(spark, "train-predict", base)
+    return jobs.train_predict_job(
+        read_table(spark, base, "search_runs"), _listing(spark, base), state, posixpath.join(state, "exports"), n,
+        model_store=posixpath.join(state, "models"),
+    )
+
+
+def export_run_log(spark: SparkSession, base: str) -> DataFrame:
+    """The training job's log as exported to and read back from one CSV file."""
+    state = _state_dir(spark, "train", base)
+    runs = read_table(spark, base, "search_runs")
+    log = jobs.train_job(runs, _listing(spark, base), state, model_store=posixpath.join(state, "models"))
+    return jobs.export_run_log(log, runs, posixpath.join(state, f"log-{uuid.uuid4().hex}", "runs.csv"))
+
+
 def predict_job(spark: SparkSession, base: str) -> DataFrame:
     state = _state_dir(spark, "predict", base)
     return jobs.predict_job(

@@ -9,14 +9,14 @@ they do not depend on row order, partitioning or the other rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessella.functions.hashing import file_key, fold_of, is_train
+from tessella.functions.hashing import HASH_RANGE, file_key, fold_of, is_train, key_hash
 from tessella.functions.ordered import rank_within
 from tessella.functions.images import image_info
 from tessella.operators.corpus import index_labels
-from tessella.sources.listing import CORPORA_PREFIX, corpus_files, corpus_names
+from tessella.sources.listing import CORPORA_PREFIX, chosen_files, corpus_names
 
 SPLIT_SEED = "1234"
 
@@ -36,9 +36,7 @@ def with_validity(selected: DataFrame, listing: DataFrame, prefix: str = CORPORA
 
     Selection happens on names first, so only the files a cap or hold-out
     keeps are decoded, however large the corpus."""
-    paths = selected.select("path").distinct()
-    content = corpus_files(listing, prefix).select("path", "content").join(paths, "path", "left_semi")
-    flags = content.select("path", image_info(F.col("content")).getField("valid").alias("valid"))
+    flags = chosen_files(listing, selected, prefix).select("path", image_info(F.col("content")).getField("valid").alias("valid"))
     return selected.join(flags, "path")
 
 
@@ -80,6 +78,35 @@ def holdout_per_class(
     return _rank_columns(with_validity(chosen, listing, prefix).where(F.col("valid")))
 
 
+# Hashes are counted in so many ranges to find how far a class's sample can reach.
+HASH_RANGES = 4096
+
+
+def sample_per_class(
+    listing: DataFrame, n: int, seed: str = SPLIT_SEED, prefix: str = CORPORA_PREFIX
+) -> DataFrame:
+    """A random but repeatable sample: of each class of every corpus, the valid
+    images among the ``n`` files with the smallest seeded hashes, with their
+    1-based ``rank`` by hash, then file name.
+
+    A class of at most ``n`` files keeps all its valid images, and a sample is part
+    of every larger one.  Files are counted by ranges of hashes first; only those
+    in the ranges that can hold the first ``n`` are sorted, however large the class.
+    """
+    files = corpus_names(listing, prefix).select("path", "corpus", "class_name", "file_name")
+    by_class = ["corpus", "class_name"]
+    hashed = files.withColumn("_hash", key_hash(f"sample:{seed}", file_key()))
+    hashed = hashed.withColumn("_range", F.floor(F.col("_hash") / (HASH_RANGE // HASH_RANGES)))
+    counts = hashed.groupBy(*by_class, "_range").agg(F.count(F.lit(1)).alias("_files"))
+    before = F.sum("_files").over(Window.partitionBy(*by_class).orderBy("_range")) - F.col("_files")
+    needed = counts.withColumn("_before", before).where(F.col("_before") < n)
+    reach = needed.groupBy(*by_class).agg(F.max("_range").alias("_reach"))
+    near = hashed.join(reach, by_class).where(F.col("_range") <= F.col("_reach"))
+    order = Window.partitionBy(*by_class).orderBy("_hash", "file_name")
+    chosen = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return _rank_columns(with_validity(chosen, listing, prefix).where(F.col("valid")))
+
+
 def split_column(train: Column | float, test: Column | float, seed: str = SPLIT_SEED) -> Column:
     """'train' or 'test' for a corpus file by the seeded hash of its key."""
     return F.when(is_train(file_key(), train, test, seed), F.lit("train")).otherwise(F.lit("test"))

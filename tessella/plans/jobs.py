@@ -18,18 +18,20 @@ from datetime import datetime, timezone
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tessella.operators.selection import ranked_files
 from tessella.operators.corpus import valid_images
 from tessella.plans import evaluation
 from tessella.plans.fitting import FAMILY_CLASSES
-from tessella.plans.models import BACKBONE_MODEL_NAMES, SAVED_MODELS_SCHEMA, saved_trees
+from tessella.plans.models import BACKBONE_MODEL_NAMES, SAVED_MODELS_SCHEMA, backbone_model_name, saved_trees
 from tessella.plans.requests import (
     accepted_requests,
     holdout_per_request,
     predictions_with_class_names,
     validate_predict_runs,
 )
+from tessella.plans.evaluation import name_list
 from tessella.plans.search import (
     AXES,
     accepted_runs,
@@ -50,7 +52,7 @@ from tessella.plans.tuning import (
 )
 from tessella.session import cut_lineage
 from tessella.sinks import files
-from tessella.sources.listing import CORPORA_PREFIX, corpus_files
+from tessella.sources.listing import CORPORA_PREFIX, chosen_files
 
 RUN_LOG_SCHEMA = (
     "run_id bigint, corpus string, images_num int, class_sizes map<string,bigint>, "
@@ -150,7 +152,7 @@ def _axes_map(run_row) -> dict:
     return run_row["_axes"] or {}
 
 
-def _job_keys(runs: list, rows: DataFrame, cands: list) -> dict[int, str]:
+def job_keys(runs: list, rows: DataFrame, cands: list) -> dict[int, str]:
     """A digest per run of its settings and of the rows and candidates it trains on."""
     work = work_keys(rows, cands, {r.run_id: int(r.fold_num) for r in runs})
     return {
@@ -198,7 +200,7 @@ def train_job(
     runs = accepted_runs(search_runs, listing, prefix).withColumn("_axes", axes).collect()
     all_rows = run_features(search_runs, listing, prefix)
     all_candidates = candidates(search_runs, listing, prefix)
-    keys = _job_keys(runs, all_rows, all_candidates)
+    keys = job_keys(runs, all_rows, all_candidates)
     current = spark.createDataFrame(list(keys.items()), "run_id bigint, work_key string")
 
     def finished() -> DataFrame:
@@ -387,6 +389,89 @@ def predict_job(
     return named
 
 
+def train_predict_job(
+    search_runs: DataFrame,
+    listing: DataFrame,
+    state_dir: str,
+    export_dir: str,
+    n: int = 50,
+    model_store: str | None = None,
+    parallelism: int = DEFAULT_PARALLELISM,
+    prefix: str = CORPORA_PREFIX,
+) -> DataFrame:
+    """Train every accepted run, then let the model it saved name the classes of
+    ``n`` images per class that come after the run's training images.
+
+    Runs without a cap train on every image and have none left to score.  Each run
+    is scored by the model saved for it, also where runs share a ``model_path``.
+    Exports one CSV of label and prediction for each run, ``run_<run_id>.csv``.
+    """
+    spark = listing.sparkSession
+    log = train_job(search_runs, listing, state_dir, model_store, parallelism, prefix=prefix)
+    # A run's models are told apart by the run, not by the path that runs may share.
+    own_path = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
+    models = trained_models(spark, state_dir).join(log.select("run_id"), "run_id", "left_semi")
+    requests = log.where("images_num > 0").select(
+        F.col("run_id").alias("request_id"), "corpus", own_path.alias("model_path"), "images_num",
+        F.lit(n).alias("images_num_run_best"),
+    )
+    named = cut_lineage(
+        predictions_with_class_names(requests, models.withColumn("model_path", own_path), listing, prefix).select(
+            F.col("request_id").alias("run_id"), "path", "label", "prediction", "predicted_name"
+        )
+    )
+    targets = {
+        r.request_id: posixpath.join(export_dir, f"run_{r.request_id}.csv")
+        for r in requests.select("request_id").collect()
+    }
+    files.export_csv_per_key(named, "run_id", targets, ["label", "prediction"])
+    return named
+
+
+# The exported run log: settings, measures, what was tried and what won.
+EXPORTED_LOG_SCHEMA = (
+    "run_id bigint, c1n int, c2n int, execution_time_s double, accuracy double, precision double, recall double, "
+    "f1 double, aupr double, auroc double, train_ratio double, test_ratio double, featurizers array<string>, "
+    "classifiers array<string>, logistic_regparam array<double>, logistic_maxiter array<double>, "
+    "logistic_elasticnetparam array<double>, randomforest_numtrees array<double>, lsvc_regparam array<double>, "
+    "lsvc_maxiter array<double>, best_featurizer string, best_classifier string, best_logistic_regParam double, "
+    "best_logistic_maxIter int, best_logistic_elasticNetParam double, best_randomForest_numTrees int, "
+    "best_lSVC_regParam double, best_lSVC_maxIter int"
+)
+
+
+def export_run_log(log: DataFrame, search_runs: DataFrame, target: str) -> DataFrame:
+    """Write the training job's log as one CSV file at ``target``, one line for each
+    run, and return it as read back from there.
+
+    Both classes have the same cap, which ``c1n`` and ``c2n`` hold.  Featurizers and
+    classifiers are listed as the run named them, repeats included.  Lists are JSON
+    texts in the file; nothing is lost by writing and reading."""
+    spark = log.sparkSession
+    configured = search_runs.select(
+        "run_id",
+        F.transform(name_list(F.col("featurizer_names")), backbone_model_name).alias("_featurizers"),
+        name_list(F.col("classifier_names")).alias("_classifiers"),
+    )
+    named = log.join(configured, "run_id").withColumns(
+        {
+            "c1n": F.col("images_num"),
+            "c2n": F.col("images_num"),
+            "featurizers": F.col("_featurizers"),
+            "classifiers": F.col("_classifiers"),
+            **{axis: F.col("axes")[axis] for _, axis, _ in AXES},
+        }
+    )
+    fields = StructType.fromDDL(EXPORTED_LOG_SCHEMA).fields
+    lists = {f.name: f.dataType.simpleString() for f in fields if isinstance(f.dataType, ArrayType)}
+    files.export_single_csv(
+        named.select(*[F.to_json(f.name).alias(f.name) if f.name in lists else f.name for f in fields]), target
+    )
+    plain = ", ".join(f"{f.name} {'string' if f.name in lists else f.dataType.simpleString()}" for f in fields)
+    read = spark.read.schema(plain).option("header", True).option("escape", '"').csv(target)
+    return read.select(*[F.from_json(f.name, lists[f.name]).alias(f.name) if f.name in lists else f.name for f in fields])
+
+
 STAGED_SCHEMA = "run_id bigint, path string, length bigint, content binary, class_name string, file_name string"
 
 
@@ -395,9 +480,8 @@ def stage_training_images(
 ) -> DataFrame:
     """Write each accepted run's capped training images, partitioned by run
     and class, replacing that run's earlier selection; returns the written rows."""
-    pool = training_pool(search_runs, listing, prefix).select("run_id", "path")
-    content = corpus_files(listing, prefix).select("path", "class_name", "file_name", "length", "content")
-    chosen = pool.join(content.join(pool.select("path").distinct(), "path", "left_semi"), "path").select(
+    pool = cut_lineage(training_pool(search_runs, listing, prefix).select("run_id", "path"))
+    chosen = pool.join(chosen_files(listing, pool, prefix), "path").select(
         "run_id", "path", "class_name", "file_name", "length", "content"
     )
     return files.replace_selection(
@@ -414,8 +498,8 @@ def stage_holdout_images(
 ) -> DataFrame:
     """Write each accepted request's hold-out images, partitioned by request
     and class, replacing that request's earlier selection."""
-    holdout = holdout_per_request(predict_runs, saved_models, listing, prefix)
-    content = corpus_files(listing, prefix).select("path", "length", "content")
+    holdout = cut_lineage(holdout_per_request(predict_runs, saved_models, listing, prefix))
+    content = chosen_files(listing, holdout, prefix).select("path", "length", "content")
     chosen = holdout.join(content, "path").select(
         "request_id", "path", "class_name", "file_name", "length", "content"
     )

@@ -116,7 +116,11 @@ def validate_search_runs(search_runs: DataFrame, listing: DataFrame, prefix: str
 def accepted_runs(search_runs: DataFrame, listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """The search runs that pass validation, with their name lists parsed."""
     verdicts = validate_search_runs(search_runs, listing, prefix).where("accepted")
-    return search_runs.join(verdicts.select("run_id"), "run_id", "left_semi").withColumns(
+    return with_name_lists(search_runs.join(verdicts.select("run_id"), "run_id", "left_semi"))
+
+
+def with_name_lists(search_runs: DataFrame) -> DataFrame:
+    return search_runs.withColumns(
         {"backbones": _names("featurizer_names"), "families": _names("classifier_names")}
     )
 
@@ -142,7 +146,11 @@ def axis_grid(prefix: str, integer: bool) -> Column:
 def param_grid(search_runs: DataFrame, listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """Ordered candidates of each accepted run: families in the order named,
     then backbones in the order named, then the family's axes, last fastest."""
-    runs = accepted_runs(search_runs, listing, prefix)
+    return grid_of(accepted_runs(search_runs, listing, prefix))
+
+
+def grid_of(runs: DataFrame) -> DataFrame:
+    """``param_grid`` of runs that are known to be valid."""
     axis_values = {p: axis_grid(p, integer) for _, p, integer in AXES}
     with_family = runs.select(
         "run_id", "backbones", *[axis_values[p].alias(p) for _, p, _ in AXES],
@@ -220,9 +228,12 @@ def training_pool(search_runs: DataFrame, listing: DataFrame, prefix: str = CORP
     File ranks are computed once per corpus and shared by all runs; the
     accepted runs form a small table joined to the files by corpus.
     """
-    runs = accepted_runs(search_runs, listing, prefix).select(
-        "run_id", "corpus", "images_num", "train_ratio", "test_ratio", "fold_num"
-    )
+    return pool_of(accepted_runs(search_runs, listing, prefix), listing, prefix)
+
+
+def pool_of(runs: DataFrame, listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
+    """``training_pool`` of runs that are known to be valid."""
+    runs = runs.select("run_id", "corpus", "images_num", "train_ratio", "test_ratio", "fold_num")
     files = ranked_files(listing, prefix)
     labels = index_labels(listing, prefix).select("corpus", "class_name", "label")
     pooled = files.join(runs, "corpus").where(

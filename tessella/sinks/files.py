@@ -11,8 +11,10 @@ from __future__ import annotations
 import posixpath
 import time
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,8 @@ def export_single_csv(df: DataFrame, target: str) -> None:
     spark = df.sparkSession
     parent = posixpath.dirname(target.rstrip("/"))
     staging = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
-    df.repartition(1).write.option("header", True).option("maxRecordsPerFile", 0).csv(staging)
+    # Quotes inside a value are doubled, as spreadsheets and other readers expect.
+    df.repartition(1).write.option("header", True).option("escape", '"').option("maxRecordsPerFile", 0).csv(staging)
     parts = [n for n in list_names(spark, staging) if n.startswith("part-")]
     if len(parts) > 1:
         raise RuntimeError(f"{len(parts)} part files in {staging} for one export; nothing was replaced")
@@ -121,6 +124,26 @@ def export_single_csv(df: DataFrame, target: str) -> None:
     remove_own(spark, staging)
 
 
+def write_files(df: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` as a file of its own at ``path`` below
+    ``folder``, and return how many.  Executors write them, straight to the
+    store that ``folder`` names; a task that runs again writes the same files."""
+    from pyarrow import fs
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, root = fs.FileSystem.from_uri(folder if "://" in folder or ":/" in folder else f"file://{folder}")
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                target = posixpath.join(root, path)
+                store.create_dir(posixpath.dirname(target), recursive=True)
+                with store.open_output_stream(target, compression=None) as file:
+                    file.write(content)
+            yield pd.DataFrame({"files": [len(batch)]})
+
+    written = df.select("path", "content").mapInPandas(write, "files long")
+    return written.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
 def physical_path(store: str | None, logical: str) -> str:
     """Where a logical path (e.g. ``file:/mnt/models/Grid4_LinearSVC``) is stored:
     itself, or below ``store`` when one is given."""

@@ -34,6 +34,19 @@ def read_folders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_folders(spark: SparkSession, folder: str, target: str, prefix: str = CORPORA_PREFIX) -> DataFrame:
+    """Write the listing of all files below ``folder`` to the Parquet table
+    ``target`` and read it back.
+
+    A file's path becomes ``prefix`` and its place below ``folder``, with names as
+    they are on disk, so the jobs treat the folder like any other corpus."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    place = F.substring("path", F.lit(len(root.rstrip("/")) + 2), F.length("path"))
+    read_folders(spark, folder).withColumn("path", F.concat(F.lit(prefix), place)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def content_digest(content: Column) -> Column:
     """SHA-256 of the file bytes: versions are told apart by digest, so
     counting distinct versions shuffles 32 bytes per version, not the file."""
@@ -145,6 +158,14 @@ def corpus_names(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     )
 
 
+def chosen_files(listing: DataFrame, chosen: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
+    """``corpus_files`` of the paths in ``chosen`` alone.
+
+    The listing is narrowed first, so that the bytes of other files are neither
+    moved nor decoded by what follows, wherever the planner puts its filters."""
+    return corpus_files(listing.join(chosen.select("path").distinct(), "path", "left_semi"), prefix)
+
+
 def corpus_files(listing: DataFrame, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """Current versions of the corpus files: root/class/file paths, names not
     hidden, content not empty.  Keeps ``content`` for later decoding."""

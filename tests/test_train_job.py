@@ -80,3 +80,31 @@ def test_resumed_job_logs_each_run_once_with_its_own_metrics(spark, data_dir, tm
     jobs.run_log_csv(spark, state, str(target))
     exported = spark.read.option("header", True).option("escape", '"').csv(str(target)).collect()
     assert sorted(int(r.run_id) for r in exported) == sorted(ids)
+
+    # The log with the columns of an export reads back unchanged.
+    logged = jobs.train_job(runs, listing, state, model_store=store)
+    exported = {r.run_id: r for r in jobs.export_run_log(logged, runs, str(tmp_path / "runs.csv")).collect()}
+    assert sorted(exported) == sorted(ids)
+    settings = {r.run_id: r for r in runs.collect()}
+    for row in log:
+        line = exported[row.run_id]
+        for name in set(line.asDict()) & set(row.asDict()) - {"featurizers", "classifiers"}:
+            assert line[name] == row[name], name
+        assert line.c1n == line.c2n == row.images_num
+        assert line.classifiers == settings[row.run_id].classifier_names.split()
+        for axis in ("logistic_regparam", "randomforest_numtrees", "lsvc_maxiter"):
+            assert line[axis] == row.axes.get(axis)
+
+    # Images beyond each run's training images are scored by the run's own winner.
+    named = jobs.train_predict_job(runs, listing, state, str(tmp_path / "scores"), n=3, model_store=store).collect()
+    trained_on = {(r.run_id, r.path) for r in data.collect()}
+    assert named and not trained_on & {(r.run_id, r.path) for r in named}
+    assert {r.run_id for r in named} <= {r.run_id for r in log if r.images_num > 0}
+    for row in log:
+        mine = {r.path: r.predicted_name for r in named if r.run_id == row.run_id}
+        if mine:
+            chosen = images.where(F.col("path").isin(list(mine)))
+            want = jobs.predict_with_classifier(spark, files.physical_path(store, row.model_path), chosen)
+            assert {r.path: r.predicted_name for r in want.collect()} == mine
+            lines = (tmp_path / "scores" / f"run_{row.run_id}.csv").read_text().splitlines()
+            assert lines[0] == "label,prediction" and len(lines) == len(mine) + 1
