@@ -14,7 +14,7 @@ import pandas as pd
 import xxhash
 
 # Texts are worked on together up to this many characters, so memory stays bounded.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 3_000_000
 
 PACKED_COUNTS = "part int, keys binary, counts binary"
 
