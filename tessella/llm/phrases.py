@@ -5,9 +5,8 @@ columns, padded where its phrase can't go on.  Every shorter phrase is a prefix
 of such windows, so one rollup over the columns counts all lengths at once, down
 to the single words and the number of all words.
 
-A phrase that occurs ``least`` times is made of words and pairs that do, so a
-window ends before the first pair that doesn't.  That spares most windows and no
-count.
+A phrase that occurs ``least`` times is made of twos and threes that do, so a
+window ends before the first that don't.  That spares most windows and no count.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from tessella.llm.counting import (
     PACKED_COUNTS,
     follow,
     merged_counts,
-    mix,
     number_words,
     packed_counts,
     place,
@@ -41,8 +39,9 @@ NO_LANGUAGE = "und"
 STOPS = b".,;:!?\n\x0b\x0c\r"
 _STOP = b"."
 _ONE_STOP = bytes(ord(_STOP) if byte in STOPS else byte for byte in range(256))
-# Bits that say which words and pairs may be frequent: a fixed 16 MB however many
-# there are.  Where more share a bit, more windows are counted; counts stay exact.
+# Bits that say which two or three words in a row may be frequent: a fixed 16 MB
+# however many there are.  Where more share a bit, windows are longer than need be;
+# counts stay exact.
 FILTER_BITS = 2**27
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
@@ -60,12 +59,10 @@ class Words:
     language: str
     numbers: np.ndarray
     distinct: np.ndarray
-    single: np.ndarray
-    """A hash of each word and the language."""
-    pairs: np.ndarray
-    """A hash of each word but the last, the next one and the language."""
-    together: np.ndarray
-    """Whether both of a pair are words."""
+    runs: tuple[np.ndarray, np.ndarray]
+    """Hashes of the two and the three words that begin at each place, and the language."""
+    whole: tuple[np.ndarray, np.ndarray]
+    """Whether these are all words, with no stop between them."""
 
 
 def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
@@ -75,20 +72,20 @@ def _read_words(batches: Iterator[pd.DataFrame]) -> Iterator[Words]:
             for some in text_slices(texts):
                 numbers, distinct, hashes = number_words([_STOP, *split_words(texts.iloc[some])])
                 hashes = (hashes + seed)[numbers]
-                together = (numbers[:-1] > 0) & (numbers[1:] > 0)
-                yield Words(language, numbers, distinct, mix(hashes), follow(hashes[:-1], hashes[1:]), together)
+                pairs, is_word = follow(hashes[:-1], hashes[1:]), numbers > 0
+                both = is_word[:-1] & is_word[1:]
+                runs = pairs, follow(pairs[:-1], hashes[2:])
+                yield Words(language, numbers, distinct, runs, (both, both[:-1] & is_word[2:]))
 
 
 def find_frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each word and each pair of neighbours that occurs ``least`` times
-    in its language."""
+    """A bit for each two or three words in a row that occur ``least`` times in their language."""
     spark = texts.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in _read_words(batches):
-            single = words.single[words.numbers > 0]
-            yield packed_counts(np.append(words.pairs[words.together], single), parts)
+            yield packed_counts(np.concatenate([r[w] for r, w in zip(words.runs, words.whole)]), parts)
 
     def frequent(rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = merged_counts(rows)
@@ -106,13 +103,13 @@ def find_frequent(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def _bit(part: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
-    """The bit of words and pairs with these 32-bit keys in a part of the hash space."""
+    """The bit of runs of words with these 32-bit keys in a part of the hash space."""
     return (keys.astype(np.int64) * 31 + np.asarray(part, np.int64) * 0x9E3779B1) % FILTER_BITS
 
 
 def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``lang``, the five ``WORDS`` and how often this window occurs; words after
-    its end are empty, and windows that begin with a rare word are all counted as an empty one."""
+    its end are empty."""
     spark = texts.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     shared = spark.sparkContext.broadcast(frequent)
@@ -124,13 +121,15 @@ def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for words in _read_words(batches):
             numbers = words.numbers
-            goes_on = np.append(words.together & is_frequent(words.pairs), np.zeros(LONGEST, bool))
-            columns, reaches = [numbers], np.ones(len(numbers), bool)
+            pairs, triples = (
+                np.append(whole & is_frequent(runs), np.zeros(LONGEST, bool)) for runs, whole in zip(words.runs, words.whole)
+            )
+            columns, reaches = [numbers], pairs[: len(numbers)]
             padded = np.append(numbers, np.zeros(LONGEST, np.int64))
             for k in range(1, LONGEST):
-                reaches = reaches & goes_on[k - 1 : k - 1 + len(numbers)]
+                if k > 1:
+                    reaches = reaches & triples[k - 2 : k - 2 + len(numbers)]
                 columns.append(np.where(reaches, padded[k : k + len(numbers)], 0))
-            columns[0] = np.where(is_frequent(words.single), numbers, 0)
             yield _distinct_windows(words, [column[numbers > 0] for column in columns])
 
     schema = ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"])
@@ -139,7 +138,7 @@ def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def _distinct_windows(words: Words, columns: list[np.ndarray]) -> pd.DataFrame:
     """Every window once, with its count; the columns hold numbers of words."""
-    alone = (columns[0] == 0) | (columns[1] == 0)
+    alone = columns[1] == 0
     counts = np.bincount(columns[0][alone], minlength=len(words.distinct))
     single = np.flatnonzero(counts)
     longer = np.stack(columns)[:, ~alone]
