@@ -45,9 +45,10 @@ def read_images(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_invalid_images(spark: SparkSession, base: str) -> DataFrame:
-    """Write the quarantine table and return its rows; valid images go on."""
-    target = posixpath.join(_state_dir(spark, "quarantine", base, fresh=True), "quarantine")
-    jobs.quarantine_job(_listing(spark, base), target)
+    """Write the quarantine and the accepted table and return the quarantined rows."""
+    state = _state_dir(spark, "quarantine", base, fresh=True)
+    target = posixpath.join(state, "quarantine")
+    jobs.quarantine_job(_listing(spark, base), target, posixpath.join(state, "accepted"))
     return spark.read.schema(jobs.QUARANTINE_SCHEMA).parquet(target)
 
 
@@ -335,7 +336,8 @@ def predict_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def evaluate_job(spark: SparkSession, base: str) -> DataFrame:
-    state = _state_dir(spark, "evaluate", base, fresh=True)
+    """Measure every scored run and append the measures to one lasting log."""
+    state = _state_dir(spark, "evaluate", base)
     log = posixpath.join(state, "run_log")
     rows = jobs.evaluate_job(_scores(spark, base), read_table(spark, base, "search_runs"), log)
     jobs.export_log_csv(spark, log, jobs.EVALUATION_LOG_SCHEMA, posixpath.join(state, "run_log.csv"))

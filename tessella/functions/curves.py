@@ -110,13 +110,13 @@ def downsampled_points(
 ) -> DataFrame:
     """Merge runs of consecutive thresholds into about ``bins`` points per group.
 
-    With n distinct scores, every ``n // bins`` consecutive thresholds form
-    one point carrying the cumulative counts at the end of the run, so the
+    With n distinct scores, the first threshold stays a point of its own and every
+    ``n // bins`` consecutive ones after it form one point carrying the cumulative counts at the end of the run, so the
     down-sampled curve passes through points of the exact curve, including
-    its last.  Groups with fewer than ``2 * bins`` scores keep every point.
+    its first and last.  Groups with fewer than ``2 * bins`` scores keep every point.
     """
     grouping = F.floor(F.col("distinct_scores") / F.lit(bins))
-    bin_id = F.when(grouping >= 2, F.floor((F.col("position") - 1) / grouping)).otherwise(
+    bin_id = F.when(grouping >= 2, F.ceil((F.col("position") - 1) / grouping)).otherwise(
         F.col("position")
     )
     binned = points.withColumn("_bin", bin_id).groupBy(*group_cols, "_bin").agg(

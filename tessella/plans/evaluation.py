@@ -351,7 +351,7 @@ n AS (
 ),
 b AS (
     SELECT run_id,
-        CASE WHEN floor(distinct_scores / {bins}) >= 2 THEN floor((position - 1) / floor(distinct_scores / {bins}))
+        CASE WHEN floor(distinct_scores / {bins}) >= 2 THEN ceil((position - 1) / floor(distinct_scores / {bins}))
              ELSE position END AS bin,
         sum(dtp) AS dtp, sum(dfp) AS dfp
     FROM n GROUP BY 1, 2

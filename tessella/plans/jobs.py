@@ -517,14 +517,17 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def quarantine_job(listing: DataFrame, quarantine_path: str, prefix: str = CORPORA_PREFIX) -> DataFrame:
+def quarantine_job(
+    listing: DataFrame, quarantine_path: str, accepted_path: str, prefix: str = CORPORA_PREFIX
+) -> DataFrame:
     """Write the would-be corpus files that are not usable images, with their
-    reasons, to the quarantine table at ``quarantine_path`` and return the
-    valid images that later steps read."""
+    reasons, to the quarantine table at ``quarantine_path`` and the valid images
+    to the table at ``accepted_path``, which is returned for later steps."""
     from tessella.operators.corpus import quarantine_invalid_images
 
     quarantine_invalid_images(listing, prefix).write.mode("overwrite").parquet(quarantine_path)
-    return valid_images(listing, prefix)
+    valid_images(listing, prefix).write.mode("overwrite").parquet(accepted_path)
+    return listing.sparkSession.read.parquet(accepted_path)
 
 
 MODEL_CLASSES = {
