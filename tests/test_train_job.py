@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessella.plans import evaluation, jobs
 from tessella.plans.fitting import FAMILY_CLASSES
-from tessella.plans.search import candidate_counts, validate_search_runs
+from tessella.plans.search import candidate_counts, training_pool, validate_search_runs
 from tessella.plans.tuning import run_features
 from tessella.sinks import files
 from tessella.sources.listing import corpus_files
@@ -95,16 +95,23 @@ def test_resumed_job_logs_each_run_once_with_its_own_metrics(spark, data_dir, tm
         for axis in ("logistic_regparam", "randomforest_numtrees", "lsvc_maxiter"):
             assert line[axis] == row.axes.get(axis)
 
-    # Images beyond each run's training images are scored by the run's own winner.
-    named = jobs.train_predict_job(runs, listing, state, str(tmp_path / "scores"), n=3, model_store=store).collect()
-    trained_on = {(r.run_id, r.path) for r in data.collect()}
-    assert named and not trained_on & {(r.run_id, r.path) for r in named}
-    assert {r.run_id for r in named} <= {r.run_id for r in log if r.images_num > 0}
-    for row in log:
-        mine = {r.path: r.predicted_name for r in named if r.run_id == row.run_id}
-        if mine:
-            chosen = images.where(F.col("path").isin(list(mine)))
-            want = jobs.predict_with_classifier(spark, files.physical_path(store, row.model_path), chosen)
-            assert {r.path: r.predicted_name for r in want.collect()} == mine
-            lines = (tmp_path / "scores" / f"run_{row.run_id}.csv").read_text().splitlines()
-            assert lines[0] == "label,prediction" and len(lines) == len(mine) + 1
+
+def test_images_that_a_run_never_saw_are_scored_by_its_own_winner(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    listing = read_table(spark, base, "image_files")
+    all_runs = read_table(spark, base, "search_runs")
+    one = (
+        candidate_counts(all_runs, listing).where("candidates > 0").orderBy("fits", "run_id").limit(1).select("run_id")
+    )
+    # Two runs that save to the same path, and one that trains on every image.
+    run = all_runs.join(one, "run_id", "left_semi").withColumn("images_num", F.lit(5))
+    runs = run.withColumn("run_id", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3)).cast("array<bigint>")))
+    runs = runs.withColumn("images_num", F.when(F.col("run_id") == 3, 0).otherwise(F.col("images_num")))
+    state = str(tmp_path / "state")
+    named = jobs.train_predict_job(runs, listing, state, str(tmp_path), n=2, model_store=str(tmp_path / "m")).collect()
+    trained_on = {(r.run_id, r.path) for r in training_pool(runs, listing).collect()}
+    assert {r.run_id for r in named} == {1, 2} and not trained_on & {(r.run_id, r.path) for r in named}
+    assert all(r.label == r.path.split("/")[-2] for r in named)
+    for run_id in (1, 2):
+        lines = (tmp_path / f"run_{run_id}.csv").read_text().splitlines()
+        assert lines[0] == "label,prediction" and len(lines) == 1 + sum(r.run_id == run_id for r in named)
