@@ -357,10 +357,13 @@ def drop_repeated_lines(docs: DataFrame, changed_words: int = CHANGED_WORDS) ->
     Blank lines stay where they are, unless nothing else is left: such a text
     becomes empty.  A null text stays null.  Repeated rows of a doc_id are one
     document and keep the same lines.
+
+    The numbers of the lines that stay go to the texts while they are few enough
+    to broadcast, so that texts are shuffled only in larger corpora.
     """
     doc, stay = free_name(docs, "_doc"), free_name(docs, "_stay")
-    kept = kept_lines(docs, changed_words).select(F.col("doc_id").alias(doc), F.col("kept").alias(stay))
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col(doc)), "left")
+    kept = cut_lineage(kept_lines(docs, changed_words)).select(F.col("doc_id").alias(doc), F.col("kept").alias(stay))
+    joined = docs.join(sized_broadcast(kept), docs["doc_id"].eqNullSafe(F.col(doc)), "left")
     text = F.when(F.col(stay).isNotNull(), _without_repeats("text", stay)).when(
         F.col("text").isNotNull(), F.lit("")
     )
