@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.operators import copies, corpus, featurize, selection
-from tessella.plans import evaluation, fitting, jobs, models, multiclass, requests, search, snapshots, tuning
+from tessella.plans import evaluation, fitting, jobs, models, multiclass, ranges, requests, search, snapshots, tuning
 from tessella.session import work_path
 from tessella.sources.listing import CORPORA_PREFIX
 from tessella.sources.tables import read_table
@@ -236,6 +236,10 @@ def approx_area_under_pr(spark: SparkSession, base: str) -> DataFrame:
     return evaluation.approx_area_under_pr(_scores(spark, base))
 
 
+def metric_ranges(spark: SparkSession, base: str) -> DataFrame:
+    return ranges.metric_ranges(_scores(spark, base))
+
+
 # Fits, tuning and jobs.  Durable state lives below the shared work folder
 # (``spark.checkpoint.dir``), in folders named after the job and input folder.
 
