@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tessella.functions import png
-from tessella.functions.png import NotAnImage, block_means, decode_png, grey_levels, inspect_png
+from tessella.functions.png import NotAnImage, block_means, decode_png, gradient_bits, grey_levels, inspect_png
 
 # Ship the decoder with the UDFs by value, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(png)
@@ -67,3 +69,35 @@ def block_features(content: Column, grids: Sequence[int]) -> Column:
     if key not in _UDFS:
         _UDFS[key] = _block_features_udf(key)
     return _UDFS[key](content)
+
+
+@pandas_udf(T.LongType())
+def _image_bits(content: pd.Series) -> pd.Series:
+    out = []
+    for b in content:
+        try:
+            out.append(gradient_bits(grey_levels(decode_png(bytes(b)))))
+        except (NotAnImage, TypeError):
+            out.append(None)
+    return pd.Series(out, dtype="Int64")
+
+
+def image_bits(content: Column) -> Column:
+    """64 bits that copies of an image share but for a few (see ``gradient_bits``);
+    null if not an image."""
+    return _image_bits(content)
+
+
+@pandas_udf(FEATURES_TYPE)
+def _pixel_features(data: pd.Series, height: pd.Series, width: pd.Series, grids: pd.Series) -> pd.Series:
+    out = []
+    for samples, h, w, sizes in zip(data, height, width, grids):
+        grey = grey_levels(np.frombuffer(samples, np.uint8).reshape(h, w, -1))
+        out.append([block_means(grey, int(g)) for g in sizes])
+    return pd.Series(out, dtype=object)
+
+
+def pixel_features(image: Column, grids: Sequence[int]) -> Column:
+    """As ``block_features``, for an image that Spark's own image source has decoded."""
+    sizes = F.array(*[F.lit(int(g)) for g in grids])
+    return _pixel_features(image["data"], image["height"], image["width"], sizes)

@@ -169,3 +169,16 @@ def block_means(grey: np.ndarray, grid: int) -> list[float | None]:
     sums = np.bincount(cell, weights=grey.ravel(), minlength=grid * grid)
     counts = np.bincount(cell, minlength=grid * grid)
     return [float(s / n / 255.0) if n else None for s, n in zip(sums, counts)]
+
+
+def gradient_bits(grey: np.ndarray) -> int:
+    """Where the grey level rises from left to right, on a grid of 8 x 9 pixels.
+
+    The 64 bits form a signed number, the top left one being the highest.  They
+    hardly change when an image is darkened, resized or stored anew."""
+    height, width = grey.shape
+    rows = (2 * np.arange(8) + 1) * height // 16
+    cols = (2 * np.arange(9) + 1) * width // 18
+    picked = grey[np.ix_(rows, cols)]
+    rises = np.packbits(picked[:, :-1] < picked[:, 1:])
+    return int.from_bytes(rises.tobytes(), "big", signed=True)

@@ -34,15 +34,21 @@ def read_folders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def place_below(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The part of a found file's ``path`` below ``folder``, with names as they are on disk."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    without_store = F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", "")
+    return F.substring(without_store, F.lit(len(root.rstrip("/")) + 2), F.length(path))
+
+
 def import_folders(spark: SparkSession, folder: str, target: str, prefix: str = CORPORA_PREFIX) -> DataFrame:
     """Write the listing of all files below ``folder`` to the Parquet table
     ``target`` and read it back.
 
     A file's path becomes ``prefix`` and its place below ``folder``, with names as
     they are on disk, so the jobs treat the folder like any other corpus."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    place = F.substring("path", F.lit(len(root.rstrip("/")) + 2), F.length("path"))
+    place = place_below(spark, folder, F.col("path"))
     read_folders(spark, folder).withColumn("path", F.concat(F.lit(prefix), place)).write.parquet(target)
     return spark.read.parquet(target)
 
