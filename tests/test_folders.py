@@ -1,7 +1,9 @@
 """Folders of image files read as a listing."""
 
+import pytest
+
 from tessella.operators import corpus
-from tessella.sources.listing import read_folders
+from tessella.sources.listing import import_folders, read_folders
 
 from png_builder import make_png, random_pixels
 
@@ -20,3 +22,23 @@ def test_class_folders_become_a_corpus(spark, tmp_path):
         (f"file:{tmp_path}/fields", "healthy"): (3, 3, 0),
         (f"file:{tmp_path}/fields", "rust"): (3, 2, 1),
     }
+
+
+@pytest.fixture
+def small_partitions(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _many_files(folder):
+    (folder / "fields" / "healthy").mkdir(parents=True)
+    for i in range(60):
+        (folder / "fields" / "healthy" / f"{i}.png").write_bytes(make_png(random_pixels(i, 4, 4, 3)))
+    return str(folder)
+
+
+def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path, small_partitions):
+    listing = import_folders(spark, _many_files(tmp_path / "found"), str(tmp_path / "listing"))
+    assert listing.count() == 60 and len(list((tmp_path / "listing").glob("part-*"))) < 20
+    assert spark.conf.get("spark.sql.files.openCostInBytes") != "65536"
