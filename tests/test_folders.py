@@ -3,6 +3,7 @@
 import pytest
 
 from tessella.operators import corpus
+from tessella.sources import photos
 from tessella.sources.listing import import_folders, read_folders
 
 from png_builder import make_png, random_pixels
@@ -42,3 +43,8 @@ def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path, small_partiti
     listing = import_folders(spark, _many_files(tmp_path / "found"), str(tmp_path / "listing"))
     assert listing.count() == 60 and len(list((tmp_path / "listing").glob("part-*"))) < 20
     assert spark.conf.get("spark.sql.files.openCostInBytes") != "65536"
+
+
+def test_many_photos_are_decoded_by_few_tasks(spark, tmp_path, small_partitions):
+    rows = photos.import_photo_folder(spark, _many_files(tmp_path / "found"), str(tmp_path / "out"))
+    assert rows.count() == 120 and len(list((tmp_path / "out" / "photos").glob("part-*"))) < 20
