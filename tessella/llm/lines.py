@@ -304,14 +304,23 @@ def near_repeats_by_words(lines: DataFrame, changed: int) -> DataFrame:
     )
 
 
+def hashed_lines(lines: DataFrame, changed: int) -> DataFrame:
+    """``name, place, parts`` of every line: numbers only, of a few hundred bytes at most."""
+    return lines.withColumn("words", _words(F.col("line"))).select(
+        _name(F.col("line")).alias("name"),
+        "place",
+        _shared_keys(F.col("line"), F.col("words"), changed).alias("parts"),
+    )
+
+
 def kept_lines(docs: DataFrame, changed_words: int = CHANGED_WORDS) -> DataFrame:
     """``doc_id, kept``: the numbers, from 0, of each document's lines that stay."""
-    lines = _lines(docs).withColumn("words", _words(F.col("line")))
+    lines = _lines(docs)
+    # The hashes are made first, so that lines and their words aren't held in memory and sorted with them.
     distinct = cut_lineage(
-        lines.groupBy(_name(F.col("line")).alias("name")).agg(
-            F.min("place").alias("place"),
-            F.first(_shared_keys(F.col("line"), F.col("words"), changed_words)).alias("parts"),
-        )
+        hashed_lines(lines, changed_words)
+        .groupBy("name")
+        .agg(F.min("place").alias("place"), F.first("parts").alias("parts"))
     )
     parts = distinct.select("name", F.explode("parts").alias("part"))
     shared = cut_lineage(

@@ -112,6 +112,11 @@ def test_repeated_lines_go_and_the_earliest_stays(spark, odd_docs, no_docs):
     assert lines.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_are_grouped_without_their_texts(odd_docs):
+    hashed = lines.hashed_lines(lines._lines(odd_docs), 2)
+    assert hashed.columns == ["name", "place", "parts"] and "string" not in hashed.schema.simpleString()
+
+
 def test_lines_with_changed_words_go_as_by_brute_force(spark):
     rng = random.Random(9)
     texts = [words(rng, n) for n in (5, 9, 10, 12, 30, 31, 90) for _ in range(4)]
