@@ -1,6 +1,7 @@
 """Reruns, restarts and changed inputs: nothing is lost, kept too long or reused wrongly."""
 
 import datetime as dt
+import os
 import posixpath
 import uuid
 
@@ -73,6 +74,35 @@ def test_a_merge_that_stopped_half_way_can_run_again(spark, monkeypatch):
     assert snapshots.read_snapshot(table).count() == 1
 
 
+def _written(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_a_merge_writes_only_bytes_that_are_new(spark):
+    folder = work_path(spark, "test", uuid.uuid4().hex)
+    table = snapshots.GenerationTable(spark, folder)
+    first = [_row(f"a/{i}.png", os.urandom(100_000)) for i in range(10)]
+    snapshots.merge_into_snapshot(table, spark.createDataFrame(first, LISTING), ["day 1"])
+    before = _written(folder)
+    # One new file, and one that is listed again.
+    second = [_row("a/new.png", os.urandom(100_000), 1), (*first[0][:4], dt.datetime(2026, 1, 1, 5))]
+    snapshots.merge_into_snapshot(table, spark.createDataFrame(second, LISTING), ["day 2"])
+    assert _written(folder) - before < 200_000
+    want = {r[0]: bytes(r[3]) for r in first + second}
+    assert {r.path: bytes(r.content) for r in snapshots.read_snapshot(table).collect()} == want
+
+
+def test_merged_versions_of_the_same_times_are_told_apart_by_their_bytes(spark):
+    table = snapshots.GenerationTable(spark, work_path(spark, "test", uuid.uuid4().hex))
+    names = [f"a/{i}.png" for i in range(8)]
+    for day in range(3):
+        rows = [_row(name, bytes([65 + (i + day) % 3]) * (i + day + 1)) for i, name in enumerate(names)]
+        snapshots.merge_into_snapshot(table, spark.createDataFrame(rows, LISTING), [f"day {day}"])
+    got = [(r.path, bytes(r.content), r.length, r.versions) for r in snapshots.read_snapshot(table).orderBy("path").collect()]
+    last = [max(bytes([65 + (i + day) % 3]) * (i + day + 1) for day in range(3)) for i in range(8)]
+    assert got == [(f"{ROOT}/{name}", content, len(content), 3) for name, content in zip(names, last)]
+
+
 def _search(spark, shift):
     rows = [(1, f"p{i}", i % 2, "train", i % 4 // 2, "grid2", [i % 2 + shift * (i % 3), 1.0]) for i in range(24)]
     schema = "run_id bigint, path string, label int, split string, fold int, backbone string, features array<double>"
